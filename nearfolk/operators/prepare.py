@@ -23,14 +23,17 @@ def with_ids(ratings: DataFrame) -> DataFrame:
     return ratings.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
 
 
-def pair_rollup(ratings: DataFrame) -> DataFrame:
-    """Per (user, item): raw rows, and sum and count of non-null, non-NaN ratings."""
+def pair_rollup(ratings: DataFrame, with_time: bool = False) -> DataFrame:
+    """Per (user, item): raw rows, and sum and count of non-null, non-NaN ratings.
+
+    With ``with_time`` the latest non-null ``rated_at`` of the pair is kept as
+    ``last_rated_at``.
+    """
     r = clean_rating("rating")
-    return with_ids(ratings).groupBy("user_id", "item_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.sum(r).alias("rating_sum"),
-        F.count(r).alias("n_ratings"),
-    )
+    aggs = [F.count(F.lit(1)).alias("n_rows"), F.sum(r).alias("rating_sum"), F.count(r).alias("n_ratings")]
+    if with_time:
+        aggs.append(F.max("rated_at").alias("last_rated_at"))
+    return with_ids(ratings).groupBy("user_id", "item_id").agg(*aggs)
 
 
 def item_rating_counts(ratings: DataFrame) -> DataFrame:
@@ -80,7 +83,13 @@ def supported_rollup(
     One pass each, items first: an item may end with fewer rows than its
     threshold after the user filter and is still kept.
     """
-    rollup = pair_rollup(ratings)
+    return supported_rollup_from(pair_rollup(ratings), item_more_than, user_more_than)
+
+
+def supported_rollup_from(
+    rollup: DataFrame, item_more_than: int = DEFAULT_SUPPORT, user_more_than: int = DEFAULT_SUPPORT
+) -> DataFrame:
+    """Apply the item, then user, support filters to an existing (user, item) pre-aggregate."""
     after_items = rollup.join(_popular_item_ids(rollup, item_more_than), "item_id", "left_semi")
     active = (
         after_items.groupBy("user_id")
@@ -114,6 +123,16 @@ def prepare_cells(
     return cells_from_rollup(supported_rollup(ratings, item_more_than, user_more_than))
 
 
+def prepare_cells_with_time(
+    ratings: DataFrame, item_more_than: int = DEFAULT_SUPPORT, user_more_than: int = DEFAULT_SUPPORT
+) -> DataFrame:
+    """Prepared cells with ``last_rated_at``, the latest non-null rating time of each cell."""
+    kept = supported_rollup_from(pair_rollup(ratings, with_time=True), item_more_than, user_more_than)
+    return kept.where(F.col("n_ratings") > 0).select(
+        "user_id", "item_id", (F.col("rating_sum") / F.col("n_ratings")).alias("rating"), "last_rated_at"
+    )
+
+
 def rating_cells(ratings: DataFrame) -> DataFrame:
     """Mean cell per (user, item) with no support filtering."""
     return cells_from_rollup(pair_rollup(ratings))

@@ -13,7 +13,17 @@ from pyspark.sql import functions as F
 
 from nearfolk import config
 from nearfolk.functions.metrics import MANHATTAN
-from nearfolk.operators import catalogue, neighbors, prepare, quality, scoring, similarity
+from nearfolk.operators import (
+    approx,
+    catalogue,
+    evaluation,
+    factorisation,
+    neighbors,
+    prepare,
+    quality,
+    scoring,
+    similarity,
+)
 from nearfolk.plans import recommend as rec
 from nearfolk.sources import sinks, tables, uploads
 
@@ -308,3 +318,26 @@ def csv_scan_projected_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 def upload_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     return uploads.upload_validation_report(tables.upload_lines(spark, folder))
+
+
+# Evaluation, approximation and factorisation ------------------------------------
+
+
+def knn_rating_prediction_error(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.prediction_error(prepare.prepare_cells_with_time(tables.ratings(spark, folder, RATINGS_ALL)))
+
+
+def holdout_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.hit_rate(prepare.prepare_cells_with_time(tables.ratings(spark, folder, RATINGS_ALL)))
+
+
+def approx_item_distinct_raters(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_item_distinct_raters(tables.ratings(spark, folder, ("user_id", "item_id")))
+
+
+def approx_popular_items(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.popular_items(tables.ratings(spark, folder, ("item_id",)))
+
+
+def factorised_rating_model(spark: SparkSession, folder: str) -> DataFrame:
+    return factorisation.factorised_recommendations(_cells(spark, folder))

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType, TimestampType
 
 from nearfolk.functions.columns import strip_one_cr
 
@@ -34,6 +35,18 @@ _FIELD = r'("(?:[^"]|"")*"|[^,"]*)'
 MOVIE_LINE_RE = "^" + _FIELD + "," + _FIELD + "," + _FIELD + "$"
 
 
+VALID_RATING_SCHEMA = StructType(
+    [
+        StructField("file_id", LongType()),
+        StructField("line_no", IntegerType()),
+        StructField("user_id", LongType()),
+        StructField("item_id", LongType()),
+        StructField("rating", DoubleType()),
+        StructField("rated_at", TimestampType()),
+    ]
+)
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (file_id, line_no); repeated copies of a stored line collapse."""
     return lines.dropDuplicates(["file_id", "line_no"])
@@ -60,13 +73,14 @@ def _rating_value(c: Column) -> Column:
     return F.when((c == "") | (c == "NaN"), F.lit(None).cast("double")).otherwise(c.try_cast("double"))
 
 
-def _header_fields(lines: DataFrame) -> DataFrame:
+def header_fields(lines: DataFrame) -> DataFrame:
+    """``(file_id, _header_n)``: comma-separated field count of each file's header line."""
     return lines.where(F.col("line_no") == 1).select(
         "file_id", F.size(F.split(strip_one_cr("line"), ",", -1)).alias("_header_n")
     )
 
 
-def parse_rating_lines(lines: DataFrame) -> DataFrame:
+def parse_rating_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Annotate ratings-file lines with their parse.
 
     Adds ``body`` (line without one trailing CR), ``blank``, ``header``,
@@ -74,11 +88,12 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     ``rated_at``.  A line is valid when it is not the header, not blank, has
     as many comma-separated fields as its file's header, its first two trimmed
     fields are integers, the third is empty or ``NaN`` (both null) or a finite
-    decimal, and the fourth is integer epoch seconds.
+    decimal, and the fourth is integer epoch seconds.  ``headers`` gives
+    ``(file_id, _header_n)`` when the header lines are not among ``lines``.
     """
     body = strip_one_cr("line")
     f = F.transform(F.split(body, ",", -1), lambda x: F.trim(x))
-    with_header = lines.join(_header_fields(lines), "file_id", "left")
+    with_header = lines.join(header_fields(lines) if headers is None else headers, "file_id", "left")
     parsed = with_header.select(
         *lines.columns,
         "_header_n",
