@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nearfolk.config import checkpoint
 from nearfolk.functions.columns import tie_key
 from nearfolk.functions.metrics import EUCLIDEAN, Metric
 from nearfolk.operators.similarity import user_distances
@@ -59,7 +60,9 @@ def knn_no_overlap_first(
     ``include_self`` the user itself competes: at distance 0 when it has a
     positive cell, else as a stranger at -1.
     """
-    pairs = user_distances(cells, metric, None, include_self, max_raters_per_split)
+    # The pair table feeds both the stranger search and the ranking; it is
+    # materialised once instead of being aggregated twice.
+    pairs = checkpoint(user_distances(cells, metric, None, include_self, max_raters_per_split))
     users = cells.select("user_id").distinct()
     strangers = stranger_pairs(users, pairs.select("user_id", "neighbor_id"), exclude_self=not include_self, k=k)
     marked = strangers.select(

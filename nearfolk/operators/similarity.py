@@ -47,7 +47,10 @@ def co_rated_items(
     Output ``(user_id, neighbor_id, item_id, rating_a, rating_b)``.
     """
     left, right = _sides(cells, targets)
-    out = split_join(left, right, "item_id", "user_id", "neighbor_id", max_raters_per_split, max_raters_per_split)
+    out = split_join(
+        left, right, "item_id", "user_id", "neighbor_id", max_raters_per_split, max_raters_per_split,
+        same_sides=targets is None,
+    )
     return out.select("user_id", "neighbor_id", "item_id", "rating_a", "rating_b")
 
 
@@ -87,14 +90,22 @@ def user_distances(
         max_raters_per_split,
         max_raters_per_split,
         F.col("user_id") < F.col("neighbor_id"),
+        same_sides=True,
     )
     half = joined.groupBy("user_id", "neighbor_id").agg(
         F.count(F.lit(1)).alias("n_common"), m.distance(a, b).alias("distance")
     )
-    mirrored = half.select(
-        F.col("neighbor_id").alias("user_id"), F.col("user_id").alias("neighbor_id"), "n_common", "distance"
+    # Mirror in one pass: a union would evaluate the pair aggregate twice.
+    both = F.array(
+        F.struct(F.col("user_id"), F.col("neighbor_id"), F.col("n_common"), F.col("distance")),
+        F.struct(
+            F.col("neighbor_id").alias("user_id"),
+            F.col("user_id").alias("neighbor_id"),
+            F.col("n_common"),
+            F.col("distance"),
+        ),
     )
-    out = half.unionByName(mirrored)
+    out = half.select(F.explode(both).alias("_p")).select("_p.*")
     if include_self:
         own = left.groupBy("user_id").agg(
             F.count(F.lit(1)).alias("n_common"), m.distance(a, a).alias("distance")

@@ -33,6 +33,7 @@ def split_join(
     max_left: int | None = DEFAULT_MAX_ROWS_PER_SPLIT,
     max_right: int | None = DEFAULT_MAX_ROWS_PER_SPLIT,
     condition=None,
+    same_sides: bool = False,
 ) -> DataFrame:
     """Inner join ``left`` and ``right`` on ``key`` with hot keys split.
 
@@ -40,8 +41,9 @@ def split_join(
     ``condition`` is an extra predicate written with those names.
     ``left_spread`` and ``right_spread`` name columns whose hash spreads a hot
     key's rows over buckets (for instance the user id).  ``max_left=None`` and
-    ``max_right=None`` turn splitting off.  The result carries the columns of
-    both sides, ``key`` once.
+    ``max_right=None`` turn splitting off.  ``same_sides`` declares that both
+    sides hold the same rows per key (a self-join), so keys are counted once.
+    The result carries the columns of both sides, ``key`` once.
     """
     rk = "_rk"
     if max_left is None and max_right is None:
@@ -53,7 +55,7 @@ def split_join(
     ml = max_left or (1 << 62)
     mr = max_right or (1 << 62)
     lc = left.groupBy(key).agg(F.count(F.lit(1)).alias("_nl"))
-    rc = right.groupBy(key).agg(F.count(F.lit(1)).alias("_nr"))
+    rc = lc.withColumnRenamed("_nl", "_nr") if same_sides else right.groupBy(key).agg(F.count(F.lit(1)).alias("_nr"))
     hot = (
         lc.join(rc, key)
         .where((F.col("_nl") > ml) | (F.col("_nr") > mr))

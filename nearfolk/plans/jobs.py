@@ -31,7 +31,10 @@ RATINGS_ALL = tables.RATING_COLUMNS
 
 
 def _cells(spark: SparkSession, folder: str) -> DataFrame:
-    return prepare.prepare_cells(tables.ratings(spark, folder))
+    # Prepared cells feed every later step (both sides of the co-rating join,
+    # neighbour ratings, seen markers); materialising them once keeps the raw
+    # ratings from being scanned and aggregated again by each consumer.
+    return config.checkpoint(prepare.prepare_cells(tables.ratings(spark, folder)))
 
 
 def _targets(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +46,8 @@ def _targets(spark: SparkSession, folder: str) -> DataFrame:
 
 def prepare_rating_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Support-filtered mean cells, written as the cells table."""
-    return sinks.write_table(_cells(spark, folder), config.run_path(spark, "cells"))
+    cells = prepare.prepare_cells(tables.ratings(spark, folder))
+    return sinks.write_table(cells, config.run_path(spark, "cells"))
 
 
 def item_rating_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearfolk.config import checkpoint
 from nearfolk.functions.metrics import EUCLIDEAN, Metric
 from nearfolk.operators.catalogue import titles_catalogue_order, titles_ranked
 from nearfolk.operators.neighbors import DEFAULT_K, knn, knn_no_overlap_first
@@ -60,14 +61,19 @@ def choose_neighbors(
     targets: DataFrame | None = None,
     max_rows_per_split: int | None = DEFAULT_MAX_ROWS_PER_SPLIT,
 ) -> DataFrame:
-    """Neighbour table ``(user_id, rank, neighbor_id, distance)`` of a preset."""
+    """Neighbour table ``(user_id, rank, neighbor_id, distance)`` of a preset.
+
+    The table holds at most ``k`` rows per user and is read by several steps
+    of scoring, so it is materialised in the checkpoint folder once.
+    """
     p = PRESETS[preset]
     if p.no_overlap == "drop":
-        return knn(cells, k, metric, p.include_self, targets, max_rows_per_split)
-    nb = knn_no_overlap_first(cells, k, p.include_self, metric, max_rows_per_split)
-    if targets is not None:
-        nb = nb.join(targets.select("user_id").distinct(), "user_id", "left_semi")
-    return nb
+        nb = knn(cells, k, metric, p.include_self, targets, max_rows_per_split)
+    else:
+        nb = knn_no_overlap_first(cells, k, p.include_self, metric, max_rows_per_split)
+        if targets is not None:
+            nb = nb.join(targets.select("user_id").distinct(), "user_id", "left_semi")
+    return checkpoint(nb.select("user_id", "rank", "neighbor_id", "distance"))
 
 
 def score_items(
