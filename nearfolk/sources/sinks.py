@@ -56,10 +56,17 @@ def export_csv(df: DataFrame, path: str) -> None:
     )
 
 
+# Marker handed to the CSV parser for empty unquoted fields.  Only a field
+# equal to it reads as null, so a quoted empty string ("") stays an empty
+# string while an empty unquoted field is a null.
+_NULL_MARK = "\u0000"
+
+
 def read_csv(spark, path: str, schema) -> DataFrame:
     """Read a CSV folder written by :func:`export_csv` back with an explicit schema."""
     return (
         spark.read.option("header", True)
+        .option("nullValue", _NULL_MARK)
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "FAILFAST")
