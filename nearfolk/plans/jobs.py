@@ -24,6 +24,7 @@ from nearfolk.operators import (
     scoring,
     similarity,
 )
+from nearfolk.plans import as_of
 from nearfolk.plans import recommend as rec
 from nearfolk.sources import sinks, tables, uploads
 
@@ -345,3 +346,10 @@ def approx_popular_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def factorised_rating_model(spark: SparkSession, folder: str) -> DataFrame:
     return factorisation.factorised_recommendations(_cells(spark, folder))
+
+
+def recommend_requested_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer each request from only the ratings received by its request time."""
+    return as_of.recommend_as_of(
+        tables.ratings(spark, folder, RATINGS_ALL), tables.movies(spark, folder), tables.rating_requests(spark, folder)
+    )
