@@ -119,3 +119,21 @@ def overlap_counts(cells: DataFrame, max_raters_per_split: int | None = DEFAULT_
     return user_distances(cells, max_raters_per_split=max_raters_per_split).select(
         "user_id", "neighbor_id", "n_common"
     )
+
+
+def co_rating_load(
+    cells: DataFrame, max_raters_per_split: int | None = DEFAULT_MAX_ROWS_PER_SPLIT
+) -> DataFrame:
+    """Per item: positive raters, ordered pair rows it adds to the co-rating join, and split buckets.
+
+    Output ``(item_id, raters, pair_rows, buckets)``; ``buckets`` is how many
+    pieces each side of a hot item is cut into (1 for items that are not split).
+    """
+    m = max_raters_per_split or (1 << 62)
+    counts = positive_cells(cells).groupBy("item_id").agg(F.count(F.lit(1)).alias("raters"))
+    return counts.select(
+        "item_id",
+        "raters",
+        (F.col("raters") * F.col("raters")).alias("pair_rows"),
+        F.greatest(F.lit(1), F.ceil(F.col("raters") / F.lit(m))).cast("int").alias("buckets"),
+    )

@@ -353,3 +353,8 @@ def recommend_requested_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return as_of.recommend_as_of(
         tables.ratings(spark, folder, RATINGS_ALL), tables.movies(spark, folder), tables.rating_requests(spark, folder)
     )
+
+
+def co_rating_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Per movie, the size of its share of the co-rating join and how it would be split."""
+    return similarity.co_rating_load(_cells(spark, folder))
