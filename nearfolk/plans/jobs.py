@@ -52,34 +52,42 @@ def prepare_rating_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def item_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Support of each movie: raw rating rows per item, the quantity the item threshold tests."""
     return prepare.item_rating_counts(tables.ratings(spark, folder, ("item_id",)))
 
 
 def user_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Activity of each user: raw rating rows per user, whatever the item or rating."""
     return prepare.user_rating_counts(tables.ratings(spark, folder, ("user_id",)))
 
 
 def filter_popular_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rating rows of movies with more than ten raw rows."""
     return prepare.filter_popular_items(tables.ratings(spark, folder, RATINGS_ALL))
 
 
 def filter_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows left by the item filter, of users with more than ten of them."""
     return prepare.filter_active_users(tables.ratings(spark, folder, RATINGS_ALL))
 
 
 def user_support_after_item_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's row count after the item filter, with the keep decision."""
     return prepare.user_support_after_item_filter(tables.ratings(spark, folder))
 
 
 def support_filter_fixed_point(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows after repeating the item and user filters until nothing changes."""
     return prepare.support_fixed_point(tables.ratings(spark, folder, RATINGS_ALL))
 
 
 def rating_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean cell per user and movie with no support filtering."""
     return prepare.rating_cells(tables.ratings(spark, folder))
 
 
 def user_rating_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """One sparse movie -> cell map per prepared user."""
     return prepare.user_rating_vectors(_cells(spark, folder))
 
 
@@ -90,20 +98,24 @@ def _matrix_items(cells: DataFrame) -> list[int]:
 
 
 def rating_matrix_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """Wide user x movie export of the prepared cells with null gaps."""
     cells = _cells(spark, folder)
     return prepare.rating_matrix(cells, _matrix_items(cells))
 
 
 def rating_matrix_zero_filled(spark: SparkSession, folder: str) -> DataFrame:
+    """Wide user x movie export of the prepared cells with gaps set to 0."""
     cells = _cells(spark, folder)
     return prepare.rating_matrix(cells, _matrix_items(cells), zero_fill=True)
 
 
 def seen_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies each prepared user already rated: the set removed from default suggestions."""
     return prepare.seen_items(_cells(spark, folder))
 
 
 def preparation_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row audit of how many rows, cells, users and movies each preparation step keeps."""
     return quality.preparation_summary(tables.ratings(spark, folder))
 
 
@@ -111,46 +123,57 @@ def preparation_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def co_rated_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ordered pair of prepared users aligned on the movies both rated above 0."""
     return similarity.co_rated_items(_cells(spark, folder))
 
 
 def overlap_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of co-rated movies per ordered pair of prepared users."""
     return similarity.overlap_counts(_cells(spark, folder))
 
 
 def user_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """Euclidean distance and overlap of every ordered pair sharing a co-rated movie."""
     return similarity.user_distances(_cells(spark, folder))
 
 
 def no_overlap_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Ordered pairs of distinct prepared users sharing no co-rated movie, at distance -1."""
     return neighbors.no_overlap_pairs(_cells(spark, folder))
 
 
 def knn(spark: SparkSession, folder: str) -> DataFrame:
+    """Each prepared user's ten nearest other users among those sharing a co-rated movie."""
     return neighbors.knn(_cells(spark, folder))
 
 
 def knn_with_self(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten nearest co-raters per user where the user itself competes at distance 0."""
     return neighbors.knn(_cells(spark, folder), include_self=True).drop("n_common")
 
 
 def knn_no_overlap_first(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten smallest distances per user where users sharing nothing count as -1."""
     return neighbors.knn_no_overlap_first(_cells(spark, folder))
 
 
 def knn_manhattan(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten nearest other co-raters by city-block distance (the pluggable-metric path)."""
     return neighbors.knn(_cells(spark, folder), metric=MANHATTAN).drop("n_common")
 
 
 def requested_user_neighbors(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten nearest neighbours of the users named in requests, searched among all users."""
     return neighbors.knn(_cells(spark, folder), targets=_targets(spark, folder)).drop("n_common")
 
 
 def neighbor_id_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """One ordered list of nearest-neighbour ids per prepared user."""
     return neighbors.neighbor_id_lists(neighbors.knn(_cells(spark, folder)))
 
 
 def mutual_neighbors(spark: SparkSession, folder: str) -> DataFrame:
+    """Unordered pairs of users who are each among the other's ten nearest."""
     return neighbors.mutual_neighbors(neighbors.knn(_cells(spark, folder)))
 
 
@@ -168,22 +191,26 @@ def approx_knn(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def neighbor_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cell of each user's chosen neighbours: the input to scoring."""
     cells = _cells(spark, folder)
     return scoring.neighbor_ratings(neighbors.knn(cells), cells)
 
 
 def scores_rater_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user and movie a neighbour rated: the neighbours' mean cell and how many rated it."""
     cells = _cells(spark, folder)
     return scoring.scores_rater_mean(neighbors.knn(cells), cells)
 
 
 def scores_zero_filled(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's positive movies scored by the neighbours' mean with gaps counted as 0."""
     cells = _cells(spark, folder)
     nb = neighbors.knn_no_overlap_first(cells)
     return scoring.scores_zero_filled(nb, cells, "positive")
 
 
 def exclude_score_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Self-inclusive scores minus those equal to the id of a movie the user rated."""
     cells = _cells(spark, folder)
     nb = neighbors.knn(cells, include_self=True)
     return scoring.exclude_score_matches(scoring.scores_rater_mean(nb, cells), cells).select(
@@ -192,6 +219,7 @@ def exclude_score_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_n_items_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's five best unseen movies, without titles."""
     return rec.top_recommendations(_cells(spark, folder))
 
 
@@ -215,26 +243,32 @@ def recommend_requested_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unknown_requested_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Requested users with no cell left after preparation."""
     return rec.unknown_users(_targets(spark, folder), _cells(spark, folder))
 
 
 def recommend_unfiltered(spark: SparkSession, folder: str) -> DataFrame:
+    """Legacy single-user variant for all users: self as neighbour, score-equals-id seen filter."""
     return rec.recommend(_cells(spark, folder), tables.movies(spark, folder), preset="unfiltered")
 
 
 def rerank_seen_with_self(spark: SparkSession, folder: str) -> DataFrame:
+    """Legacy in-memory variant: the user's non-zero movies re-ranked by a zero-filled mean."""
     return rec.recommend(_cells(spark, folder), tables.movies(spark, folder), preset="seen_with_self")
 
 
 def rerank_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Legacy Spark variant, repaired: the user's positive movies re-ranked by a zero-filled mean."""
     return rec.recommend(_cells(spark, folder), tables.movies(spark, folder), preset="seen")
 
 
 def recommend_with_manhattan(spark: SparkSession, folder: str) -> DataFrame:
+    """Default suggestions with neighbours chosen by city-block distance."""
     return rec.recommend(_cells(spark, folder), tables.movies(spark, folder), metric=MANHATTAN)
 
 
 def recommendation_title_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Ordered title list per requested user; empty when nothing can be suggested."""
     cells = _cells(spark, folder)
     targets = _targets(spark, folder)
     recs = rec.recommend(cells, tables.movies(spark, folder), targets=targets)
@@ -242,12 +276,14 @@ def recommendation_title_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def all_user_title_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Ordered title list per prepared user; empty when nothing can be suggested."""
     cells = _cells(spark, folder)
     recs = rec.recommend(cells, tables.movies(spark, folder))
     return catalogue.title_lists(recs, cells.select("user_id").distinct())
 
 
 def recommendation_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many users each movie is suggested to by the default job."""
     top = rec.top_recommendations(_cells(spark, folder))
     return top.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_users"))
 
@@ -264,20 +300,24 @@ def export_recommendations_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalogue_title_per_item(spark: SparkSession, folder: str) -> DataFrame:
+    """One title per catalogue id: the smallest by code-point order, as stored."""
     return catalogue.catalogue_title_per_item(tables.movies(spark, folder))
 
 
 def catalogue_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue ids listed more than once, with their number of distinct titles."""
     return catalogue.catalogue_duplicates(tables.movies(spark, folder))
 
 
 def ratings_missing_from_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """Rated movie ids the catalogue lacks, with their raw row counts."""
     return catalogue.ratings_missing_from_catalogue(
         tables.ratings(spark, folder, ("item_id",)), tables.movies(spark, folder, ("item_id",))
     )
 
 
 def rating_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """User and movie pairs rated with different usable values, which the cell mean blends."""
     return quality.rating_conflicts(tables.ratings(spark, folder))
 
 
@@ -318,10 +358,12 @@ def merge_catalogue_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_scan_projected_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Loose positional read of ratings uploads: first three fields, the rest ignored."""
     return uploads.scan_ratings_by_position(tables.upload_lines(spark, folder))
 
 
 def upload_validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per uploaded file: kind, re-upload flag and header, blank, valid and invalid lines."""
     return uploads.upload_validation_report(tables.upload_lines(spark, folder))
 
 
@@ -329,22 +371,27 @@ def upload_validation_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def knn_rating_prediction_error(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's latest cell held out and predicted from the neighbours' cells."""
     return evaluation.prediction_error(prepare.prepare_cells_with_time(tables.ratings(spark, folder, RATINGS_ALL)))
 
 
 def holdout_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of users whose held-out latest movie is among their five suggestions."""
     return evaluation.hit_rate(prepare.prepare_cells_with_time(tables.ratings(spark, folder, RATINGS_ALL)))
 
 
 def approx_item_distinct_raters(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct raters per movie (HyperLogLog++), a cheap popularity measure."""
     return approx.approx_item_distinct_raters(tables.ratings(spark, folder, ("user_id", "item_id")))
 
 
 def approx_popular_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies holding more than 0.45% of all rating rows: the hot items to split."""
     return approx.popular_items(tables.ratings(spark, folder, ("item_id",)))
 
 
 def factorised_rating_model(spark: SparkSession, folder: str) -> DataFrame:
+    """ALS factors from the prepared cells; top five movies per user by predicted rating."""
     return factorisation.factorised_recommendations(_cells(spark, folder))
 
 
