@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import math
+import os
 
 import duckdb
 
@@ -34,7 +35,10 @@ def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list]:
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
+        path = f"{folder}/{t}.parquet"
+        if os.path.exists(path):
+            source = f"{path}/*.parquet" if os.path.isdir(path) else path
+            con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{source}'")
     rel = con.sql(sql)
     return rel.columns, rel.fetchall()
 
