@@ -2,17 +2,14 @@
 
 Both live in the shared folder that the cluster names in
 ``spark.checkpoint.dir`` so that any executor can read them back after a
-failure.  The library never invents a machine-local folder; a session without
-``spark.checkpoint.dir`` must set one before running jobs that cut lineage or
-write tables.  The one exception is a local-mode session, where every task
-runs on one machine: there a fresh temporary folder is taken and recorded in
-the session.
+failure and a later session finds the same stores.  A session that names no
+such folder uses one below its warehouse (``spark.sql.warehouse.dir``), which
+is shared too.
 """
 
 from __future__ import annotations
 
 import hashlib
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,12 +31,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         return conf.rstrip("/")
     if current:
         return current.rstrip("/")
-    if sc.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="nearfolk-checkpoint-")
-        spark.conf.set(CHECKPOINT_CONF, folder)
-        sc.setCheckpointDir(folder)
-        return folder
-    raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
+    folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/nearfolk-checkpoints"
+    spark.conf.set(CHECKPOINT_CONF, folder)
+    sc.setCheckpointDir(folder)
+    return folder
 
 
 def output_root(spark: SparkSession) -> str:
