@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearfolk.llm import simhash
+from nearfolk.llm import packing, simhash
 from nearfolk.sources.tables import read_table
 
 
@@ -19,5 +19,12 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("fingerprint", hex64("fingerprint"))
 
 
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pieces of all documents in sequences of 2,048 tokens, with a checksum of each piece's ids."""
+    return packing.pack_documents(documents(spark, folder)).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
 def hex64(column: str) -> Column:
     return F.lpad(F.lower(F.hex(column)), 16, "0")
