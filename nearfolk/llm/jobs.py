@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearfolk.llm import packing, simhash
+from nearfolk.llm import lines, packing, simhash
 from nearfolk.sources.tables import read_table
 
 
@@ -19,6 +19,13 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("fingerprint", hex64("fingerprint"))
 
 
+def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of each document, how many of them go as shared by three or more, and a digest of the rest."""
+    return lines.drop_shared_lines(documents(spark, folder)).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pieces of all documents in sequences of 2,048 tokens, with a checksum of each piece's ids."""
     return packing.pack_documents(documents(spark, folder)).select(
