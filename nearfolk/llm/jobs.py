@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearfolk.llm import lines, packing, simhash
+from nearfolk.llm import decontamination, lines, packing, simhash
 from nearfolk.sources.tables import read_table
 
 
@@ -19,6 +19,12 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("fingerprint", hex64("fingerprint"))
 
 
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, with the passages they share."""
+    benchmark = read_table(spark, folder, "benchmark")
+    return decontamination.benchmark_overlaps(documents(spark, folder), benchmark)
+
+
 def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of each document, how many of them go as shared by three or more, and a digest of the rest."""
     return lines.drop_shared_lines(documents(spark, folder)).select(
