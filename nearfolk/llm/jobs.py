@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearfolk.llm import decontamination, lines, packing, simhash
+from nearfolk.llm import decontamination, lines, packing, quality, simhash
 from nearfolk.sources.tables import read_table
 
 
@@ -25,6 +25,13 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.benchmark_overlaps(documents(spark, folder), benchmark)
 
 
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures, score and verdict of every document; the labelled good ones are the trusted text."""
+    trusted = read_table(spark, folder, "labels").where("quality = 1")
+    judged = quality.judge_documents(documents(spark, folder), trusted)
+    return judged.select("document.doc_id", "*").drop("document")
+
+
 def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of each document, how many of them go as shared by three or more, and a digest of the rest."""
     return lines.drop_shared_lines(documents(spark, folder)).select(

@@ -207,3 +207,15 @@ def near_duplicates(
         "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
     )
     return found.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
+    """``documents``, all columns, with one of each group of :func:`near_duplicates`.
+
+    The document with the smallest ``doc_id`` stays, once if its row is
+    repeated.  A group without any ``doc_id`` keeps its different texts.
+    """
+    groups = near_duplicates(documents, shingle_words, distance)
+    stays = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("s")
+    kept = documents.alias("d").join(stays, F.col("d.doc_id").eqNullSafe(F.col("s.doc_id")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "text"])

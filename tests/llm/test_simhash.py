@@ -85,3 +85,10 @@ def test_deals_every_point_within_reach():
         for row in rows:
             shards_of[row].add(shard)
     assert all(shards_of[i] & shards_of[i + 1500] for i in range(1500))
+
+
+def test_one_of_each_group_stays(spark):
+    text = "the quick brown fox jumps over the lazy dog " * 400
+    data = [(9, text, 1), (4, text, 2), (4, text, 2), (None, text, 3), (7, None, 4), (3, "", 5), (8, "other words here", 6)]
+    df = spark.createDataFrame(data, "doc_id long, text string, stays int")
+    assert sorted(simhash.drop_near_duplicates(df).collect()) == [(3, "", 5), (4, text, 2), (8, "other words here", 6)]
