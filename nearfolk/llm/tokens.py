@@ -2,36 +2,51 @@
 
 from __future__ import annotations
 
-import re
+import os
+import struct
 
-import numpy as np
 from tokenizers import Tokenizer
 
-#: Where a space touches other white space, a text can't be cut into words that encode alone.
-UNEVEN_SPACE = re.compile(r" \s|\s ")
 
-
-class WordTokenizer:
+class WordTokenizer(dict):
     """Encodes texts as little-endian 32-bit ids, equal to the tokenizer's own ids.
 
     A byte-level BPE tokenizer that joins a space to the word after it encodes
-    each such word by itself, and natural text repeats its words.  Ids of words
-    are therefore kept, ``cache_words`` at most; then the cache starts anew.
+    each such word by itself, and natural text repeats its words.  The ids of
+    words with their space are therefore kept here, about ``cache_words`` at
+    most; then the cache starts anew.  Texts where a space touches other white
+    space can't be cut into words and are encoded whole.
     """
 
-    def __init__(self, path: str, cache_words: int = 400_000):
+    def __init__(self, path: str, cache_words: int = 1_200_000):
+        super().__init__()
+        # Spark's tasks already use every core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.cache_words = cache_words
-        self.cache: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        words = text.split(" ")
-        words[1:] = [" " + word for word in words[1:]]
-        if UNEVEN_SPACE.search(text):
-            words = [text]
-        missing = [word for word in dict.fromkeys(words) if word not in self.cache]
-        if len(self.cache) + len(missing) > self.cache_words:
-            self.cache, missing = {}, list(dict.fromkeys(words))
-        found = self.tokenizer.encode_batch(missing, add_special_tokens=False)
-        self.cache.update((word, np.array(one.ids, "<u4").tobytes()) for word, one in zip(missing, found))
-        return b"".join(map(self.cache.__getitem__, words))
+        if len(self) > self.cache_words:
+            self.clear()
+        first, *words = text.split(" ")
+        last = words.pop() if words else None
+        try:
+            if last is None or first[-1:].isspace() or last[:1].isspace():
+                return self._ids(text)
+            return self._ids(first) + b"".join(map(self.__getitem__, words)) + self._ids(" " + last)
+        except UnevenSpace:
+            return self._ids(text)
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace() or word[-1].isspace():
+            raise UnevenSpace
+        ids = self[word] = self._ids(" " + word)
+        return ids
+
+    def _ids(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class UnevenSpace(ValueError):
+    """A space touches other white space."""
