@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearfolk.llm import decontamination, lines, packing, quality, simhash
+from nearfolk.llm import decontamination, lines, packing, quality, simhash, toxicity
 from nearfolk.sources.tables import read_table
 
 
@@ -46,5 +46,19 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a model that learns from four fifths of the labelled ones."""
+    docs = documents(spark, folder)
+    labels = read_table(spark, folder, "labels", ("doc_id", "toxic")).where(~held_out(5))
+    scores = toxicity.score_toxicity(docs, toxicity.train(docs, labels))
+    return scores.select("doc_id", held_out(5).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def held_out(parts: int) -> Column:
+    """Whether a document is in the ``1 / parts`` that models never learn from."""
+    remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+    return F.coalesce(remainder == 0, F.lit(False))
+
+
 def hex64(column: str) -> Column:
     return F.lpad(F.lower(F.hex(column)), 16, "0")

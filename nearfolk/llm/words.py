@@ -38,8 +38,11 @@ def batches(texts: Sequence[bytes], size: int = 1 << 21) -> Iterator[slice]:
         yield slice(first, len(texts))
 
 
-def hash_words(texts: Sequence[bytes], classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of ``texts`` in order, and where each text's words begin (one more at the end)."""
+def hash_words(texts: Sequence[bytes], classes: np.ndarray, stem: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of ``texts`` in order, and where each text's words begin (one more at the end).
+
+    With ``stem``, words longer than that many bytes are hashed by their beginning.
+    """
     folded = classes[np.frombuffer(b"\0".join([*texts, b""]), np.uint8)]
     text_ends = np.cumsum([len(text) + 1 for text in texts])
     inside = np.concatenate([[False], folded != 0])
@@ -50,7 +53,8 @@ def hash_words(texts: Sequence[bytes], classes: np.ndarray) -> tuple[np.ndarray,
     while word < len(starts):
         begin = starts[word]
         until = max(word + 1, np.searchsorted(ends, begin + BLOCK, "right"))
-        hashes[word:until] = _hash_block(folded[begin : ends[until - 1]], starts[word:until] - begin, ends[word:until] - begin)
+        last = ends[word:until] if stem is None else np.minimum(ends[word:until], starts[word:until] + stem)
+        hashes[word:until] = _hash_block(folded[begin : ends[until - 1]], starts[word:until] - begin, last - begin)
         word = until
     return hashes, np.concatenate([[0], np.searchsorted(starts, text_ends)])
 
