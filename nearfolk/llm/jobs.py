@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearfolk.llm import decontamination, lines, packing, quality, simhash, toxicity
+from nearfolk.llm import decontamination, language_model, lines, packing, quality, simhash, toxicity
 from nearfolk.sources.tables import read_table
 
 
@@ -46,6 +46,21 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 chance of every document under a model that learns from nine tenths of them."""
+    docs = documents(spark, folder)
+    model = language_model.train(docs.where(~held_out(10)))
+    return language_model.score_texts(docs, model).select(
+        "doc_id",
+        held_out(10).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, by a model that learns from four fifths of the labelled ones."""
     docs = documents(spark, folder)
