@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearfolk.llm import decontamination, language_model, lines, packing, quality, simhash, toxicity
+from nearfolk.llm import decontamination, language_model, lines, packing, quality, secrets, simhash, toxicity
 from nearfolk.sources.tables import read_table
 
 
@@ -32,6 +32,26 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("document.doc_id", "*").drop("document")
 
 
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: counts and a digest of pattern findings, and all spans as text."""
+    docs = documents(spark, folder)
+    found = secrets.find_secrets(docs, secrets.train(secrets.labelled_by_patterns(docs)))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    by_pattern = F.filter("spans", lambda span: span["kind"] != "model")
+    return found.select(
+        "doc_id",
+        *(count(kind) for kind in secrets.PATTERNS),
+        F.sha2(joined(by_pattern), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+    )
+
+
 def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of each document, how many of them go as shared by three or more, and a digest of the rest."""
     return lines.drop_shared_lines(documents(spark, folder)).select(
