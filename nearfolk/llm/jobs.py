@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearfolk.llm import decontamination, language_model, lines, packing, quality, secrets, simhash, toxicity
+from nearfolk.llm import decontamination, language_model, licences, lines, packing, quality, secrets, simhash, toxicity
 from nearfolk.sources.tables import read_table
 
 
@@ -19,6 +19,11 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("fingerprint", hex64("fingerprint"))
 
 
+def stated_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with licence sentences, and the licences these state."""
+    return licences.scan_licences(documents(spark, folder))
+
+
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark items, with the passages they share."""
     benchmark = read_table(spark, folder, "benchmark")
