@@ -9,6 +9,8 @@ corpus does.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,7 +99,7 @@ def judge_documents(
     added = F.transform("places", lambda at, i: F.coalesce(F.least(F.get("places", i + 1) - at, F.lit(3)), F.lit(3)))
     lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(SPACE)) != "")
     total = F.aggregate("buckets", F.lit(0.0), lambda sum_, bucket: sum_ + F.get("ratios", bucket))
-    return (
+    judged = (
         documents.select(F.struct(*documents.columns).alias("document"))
         .withColumn("text", F.coalesce("document.text", F.lit("")))
         .withColumn("hashes", word_hashes(F.col("text")))
@@ -121,3 +123,5 @@ def judge_documents(
         )
         .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score))
     )
+    # Filters stop at these counts; further down they would repeat the work on each word.
+    return judged.observe(f"judged {uuid4()}", F.count("*").alias("documents"), F.count_if("kept").alias("kept"))
