@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "spark.nearfolk.output.dir"
 # Bumped when the layout of persistent stores or streaming checkpoints changes.
-STORE_VERSION = "v1"
+STORE_VERSION = "v2"
 
 
 def checkpoint_root(spark: SparkSession) -> str:

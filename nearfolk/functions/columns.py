@@ -32,4 +32,4 @@ def tie_key(col: str | Column) -> Column:
 def strip_one_cr(col: str | Column = "line") -> Column:
     """Drop one trailing carriage return, as left behind by CRLF line ends."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, "\r\\z", "")

@@ -187,19 +187,19 @@ def rating_matrix(cells: DataFrame, item_ids: list[int], zero_fill: bool = False
     return wide
 
 
-def support_fixed_point(ratings: DataFrame, more_than: int = DEFAULT_SUPPORT, max_rounds: int = 50) -> DataFrame:
+def support_fixed_point(ratings: DataFrame, more_than: int = DEFAULT_SUPPORT) -> DataFrame:
     """Raw rows of the largest set in which every item and user has > ``more_than`` rows.
 
     Alternately removes items, then users, at or below the threshold until a
-    round removes nothing.  Each round works on the small (user, item)
-    pre-aggregate, which is checkpointed so that lineage stays flat; the raw
-    rows are joined back once at the end.
+    round removes nothing, however many rounds that takes.  Each round works on
+    the small (user, item) pre-aggregate, which is checkpointed so that lineage
+    stays flat; the raw rows are joined back once at the end.
     """
     from nearfolk.config import checkpoint
 
     rollup = checkpoint(pair_rollup(ratings).select("user_id", "item_id", "n_rows"))
-    total = None
-    for _ in range(max_rounds):
+    before, total = None, -1
+    while total != before:
         items = (
             rollup.groupBy("item_id").agg(F.sum("n_rows").alias("n")).where(F.col("n") > more_than).select("item_id")
         )
@@ -207,13 +207,7 @@ def support_fixed_point(ratings: DataFrame, more_than: int = DEFAULT_SUPPORT, ma
         users = (
             step.groupBy("user_id").agg(F.sum("n_rows").alias("n")).where(F.col("n") > more_than).select("user_id")
         )
-        step = checkpoint(step.join(users, "user_id", "left_semi"))
-        n = step.agg(F.coalesce(F.sum("n_rows"), F.lit(0))).first()[0]
-        rollup = step
-        if n == total:
-            break
-        total = n
-    else:
-        raise RuntimeError(f"support filters did not settle within {max_rounds} rounds")
+        rollup = checkpoint(step.join(users, "user_id", "left_semi"))
+        before, total = total, rollup.agg(F.coalesce(F.sum("n_rows"), F.lit(0))).first()[0]
     keys = rollup.select("user_id", "item_id")
     return with_ids(ratings).join(keys, ["user_id", "item_id"], "left_semi").select(*ratings.columns)

@@ -367,6 +367,11 @@ def upload_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     return uploads.upload_validation_report(tables.upload_lines(spark, folder))
 
 
+def upload_line_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each line of hand-edited ratings files is the header, blank, valid or invalid."""
+    return uploads.line_outcomes(tables.read_table(spark, folder, "edited_upload_lines"))
+
+
 # Evaluation, approximation and factorisation ------------------------------------
 
 

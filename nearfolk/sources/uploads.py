@@ -26,13 +26,13 @@ RATINGS_PREFIX = "ratings_"
 MOVIES_PREFIX = "movies_"
 
 # Whole-number text, as written for ids and epoch seconds.
-INTEGER_RE = r"^[+-]?[0-9]+$"
+INTEGER_RE = r"^[+-]?[0-9]+\z"
 # Plain decimal text (no exponent), as written for star ratings.
-DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # One CSV field: a quoted run with doubled inner quotes, or text without quotes or commas.
 _FIELD = r'("(?:[^"]|"")*"|[^,"]*)'
 # A movie line: exactly three fields with balanced quoting.
-MOVIE_LINE_RE = "^" + _FIELD + "," + _FIELD + "," + _FIELD + "$"
+MOVIE_LINE_RE = "^" + _FIELD + "," + _FIELD + "," + _FIELD + r"\z"
 
 
 VALID_RATING_SCHEMA = StructType(
@@ -63,6 +63,11 @@ def _is_int(c: Column) -> Column:
     return c.rlike(INTEGER_RE) & c.try_cast("bigint").isNotNull()
 
 
+def _is_epoch(c: Column) -> Column:
+    """Whole seconds that a timestamp, which counts microseconds in 64 bits, can hold."""
+    return _is_int(c) & (F.abs(c.try_cast("decimal(20,0)")) <= (2**63 - 1) // 1_000_000)
+
+
 def _is_rating_text(c: Column) -> Column:
     v = c.try_cast("double")
     finite = v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf")))
@@ -80,7 +85,7 @@ def header_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_rating_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """Annotate ratings-file lines with their parse.
 
     Adds ``body`` (line without one trailing CR), ``blank``, ``header``,
@@ -88,12 +93,12 @@ def parse_rating_lines(lines: DataFrame, headers: DataFrame | None = None) -> Da
     ``rated_at``.  A line is valid when it is not the header, not blank, has
     as many comma-separated fields as its file's header, its first two trimmed
     fields are integers, the third is empty or ``NaN`` (both null) or a finite
-    decimal, and the fourth is integer epoch seconds.  ``headers`` gives
-    ``(file_id, _header_n)`` when the header lines are not among ``lines``.
+    decimal, and the fourth is integer epoch seconds that a timestamp can hold.
+    A file without line 1 has no valid lines.
     """
     body = strip_one_cr("line")
     f = F.transform(F.split(body, ",", -1), lambda x: F.trim(x))
-    with_header = lines.join(header_fields(lines) if headers is None else headers, "file_id", "left")
+    with_header = lines.join(header_fields(lines), "file_id", "left")
     parsed = with_header.select(
         *lines.columns,
         "_header_n",
@@ -105,9 +110,9 @@ def parse_rating_lines(lines: DataFrame, headers: DataFrame | None = None) -> Da
     valid = (
         (F.col("line_no") != 1)
         & (F.col("body") != "")
-        & (n == F.col("_header_n"))
+        & F.coalesce(n == F.col("_header_n"), F.lit(False))
         & (n >= 4)
-        & F.coalesce(_is_int(u) & _is_int(i) & _is_rating_text(r) & _is_int(ts), F.lit(False))
+        & F.coalesce(_is_int(u) & _is_int(i) & _is_rating_text(r) & _is_epoch(ts), F.lit(False))
     )
     return parsed.select(
         *lines.columns,
@@ -118,10 +123,20 @@ def parse_rating_lines(lines: DataFrame, headers: DataFrame | None = None) -> Da
         u.try_cast("bigint").alias("user_id"),
         i.try_cast("bigint").alias("item_id"),
         _rating_value(r).alias("rating"),
-        F.timestamp_seconds(ts.try_cast("bigint")).alias("rated_at"),
+        F.timestamp_seconds(F.when(_is_epoch(ts), ts.try_cast("bigint"))).alias("rated_at"),
     )
 
 
+def line_outcomes(lines: DataFrame) -> DataFrame:
+    """``(file_id, line_no, outcome)`` per line of ratings files: ``header``, ``blank``, ``valid`` or ``invalid``.
+
+    Only a line with nothing left is blank; one of spaces, tabs or commas is invalid.
+    """
+    outcome = F.when(F.col("header"), "header").when(F.col("blank"), "blank").when(F.col("valid"), "valid")
+    parsed = parse_rating_lines(distinct_lines(lines))
+    return parsed.select("file_id", F.col("line_no").cast("int").alias("line_no"), outcome.otherwise("invalid").alias("outcome"))
+
+
 def ingest_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(valid, quarantine)`` for the first upload of each ratings file.
 

@@ -1,13 +1,13 @@
-"""Fold functions: previous snapshot + one micro-batch -> next snapshot.
+"""Partial aggregates of micro-batches, and how they add up.
 
-Every fold is an aggregate over the union of the previous state and the
-batch's own partial aggregate, so a batch costs one pass over the state and
-its rows, and the result does not depend on how rows were split into batches.
+``*_part`` aggregates the rows of one batch and ``merge_*`` sums parts up, so a
+batch costs one pass over its own rows and the result does not depend on how
+rows were split into batches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -25,15 +25,6 @@ DAY_USER_STATE = StructType(
     [StructField("day", DateType()), StructField("user_id", LongType()), StructField("n", LongType())]
 )
 
-CELL_STATE = StructType(
-    [
-        StructField("user_id", LongType()),
-        StructField("item_id", LongType()),
-        StructField("rating_sum", DoubleType()),
-        StructField("n_ratings", LongType()),
-    ]
-)
-
 ROLLUP_STATE = StructType(
     [
         StructField("user_id", LongType()),
@@ -45,69 +36,53 @@ ROLLUP_STATE = StructType(
 )
 
 
-def fold_item_support(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """Add the batch's raw rows per item to the running counts."""
-    part = batch.where(F.col("item_id").isNotNull()).groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
-    return state.unionByName(part).groupBy("item_id").agg(F.sum("n").alias("n"))
+def item_support_part(batch: DataFrame) -> DataFrame:
+    """The batch's raw rows per item."""
+    return batch.where(F.col("item_id").isNotNull()).groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
 
 
-def fold_day_users(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """Add the batch's rows per (rating day, user); rows without a rating time are left out."""
-    part = (
-        batch.where(F.col("rated_at").isNotNull())
-        .groupBy(F.to_date("rated_at").alias("day"), "user_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return state.unionByName(part).groupBy("day", "user_id").agg(F.sum("n").alias("n"))
+def merge_item_support(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("item_id").agg(F.sum("n").alias("n"))
 
 
-def fold_cells(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """Add the batch's usable ratings to the per (user, item) sum and count."""
-    r = clean_rating("rating")
-    part = (
-        batch.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
-        .select("user_id", "item_id", r.alias("rating"))
-        .where(F.col("rating").isNotNull())
-        .groupBy("user_id", "item_id")
-        .agg(F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("n_ratings"))
-    )
-    return (
-        state.unionByName(part)
-        .groupBy("user_id", "item_id")
-        .agg(F.sum("rating_sum").alias("rating_sum"), F.sum("n_ratings").alias("n_ratings"))
-    )
+def utc_day(timestamp: str) -> Column:
+    """The UTC calendar day, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(timestamp) / 86400).cast("int"))
+
+
+def day_user_part(batch: DataFrame) -> DataFrame:
+    """The batch's rows per (rating day, user); rows without a rating time are left out."""
+    rated = batch.where(F.col("rated_at").isNotNull())
+    return rated.groupBy(utc_day("rated_at").alias("day"), "user_id").agg(F.count(F.lit(1)).alias("n"))
+
+
+def merge_day_users(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("day", "user_id").agg(F.sum("n").alias("n"))
 
 
-def fold_rollup(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """Add the batch to the (user, item) pre-aggregate the support filters work on."""
+def rollup_part(batch: DataFrame) -> DataFrame:
+    """The batch's rows, sum and count of usable ratings per (user, item)."""
     r = clean_rating("rating")
-    part = (
-        batch.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
-        .groupBy("user_id", "item_id")
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.sum(r).alias("rating_sum"),
-            F.count(r).alias("n_ratings"),
-        )
-    )
     return (
-        state.unionByName(part)
+        batch.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
         .groupBy("user_id", "item_id")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("rating_sum").alias("rating_sum"),
-            F.sum("n_ratings").alias("n_ratings"),
-        )
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.sum(r).alias("rating_sum"), F.count(r).alias("n_ratings"))
     )
 
 
+def merge_rollup(parts: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("n_rows", "rating_sum", "n_ratings")]
+    return parts.groupBy("user_id", "item_id").agg(*sums)
+
+
 def daily_counts(state: DataFrame) -> DataFrame:
     """``(day, n_rows, n_users)`` from the (day, user) state."""
+    state = merge_day_users(state)
     return state.groupBy("day").agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_users"))
 
 
 def cells_table(state: DataFrame) -> DataFrame:
-    """``(user_id, item_id, rating, n_ratings)`` from the cell state."""
-    return state.where(F.col("n_ratings") > 0).select(
+    """``(user_id, item_id, rating, n_ratings)`` from the (user, item) state."""
+    return merge_rollup(state).where(F.col("n_ratings") > 0).select(
         "user_id", "item_id", (F.col("rating_sum") / F.col("n_ratings")).alias("rating"), "n_ratings"
     )

@@ -11,14 +11,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from nearfolk import config
 from nearfolk.operators import prepare
 from nearfolk.plans import recommend as rec
-from nearfolk.sources import sinks, tables, uploads
+from nearfolk.sources import tables, uploads
 from nearfolk.streaming import folds
-from nearfolk.streaming.snapshots import SnapshotStore, fold_into, path_exists, run_fold, stream_table
+from nearfolk.streaming.snapshots import (
+    SnapshotStore,
+    committed_attempts,
+    fold_into,
+    run_fold,
+    stream_table,
+    table_version,
+    write_attempt,
+)
 from nearfolk.streaming.watermark import late_drop_report
 
 
@@ -31,132 +38,92 @@ def stream_item_support_counts(spark: SparkSession, folder: str, max_files_per_t
     """Running support count per item and whether it passes the item threshold."""
     ckpt, state = _paths(spark, "stream_item_support", folder)
     store = SnapshotStore(spark, state, folds.ITEM_SUPPORT_STATE)
-    run_fold(stream_table(spark, folder, "ratings", max_files_per_trigger), ckpt, fold_into(store, folds.fold_item_support))
-    return store.read().withColumn("popular", F.col("n") > prepare.DEFAULT_SUPPORT)
+    add = fold_into(store, folds.item_support_part, folds.merge_item_support)
+    run_fold(stream_table(spark, folder, "ratings", max_files_per_trigger), ckpt, add)
+    return folds.merge_item_support(store.read()).withColumn("popular", F.col("n") > prepare.DEFAULT_SUPPORT)
 
 
 def daily_rating_counts_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Rows and distinct users per UTC day of rating time; late rows update their own day."""
     ckpt, state = _paths(spark, "stream_daily_counts", folder)
     store = SnapshotStore(spark, state, folds.DAY_USER_STATE)
-    run_fold(stream_table(spark, folder, "ratings", max_files_per_trigger), ckpt, fold_into(store, folds.fold_day_users))
+    add = fold_into(store, folds.day_user_part, folds.merge_day_users)
+    run_fold(stream_table(spark, folder, "ratings", max_files_per_trigger), ckpt, add)
     return folds.daily_counts(store.read())
 
 
 def merge_rating_cells_incremental(
     spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Mean cell per (user, item) maintained by merging each arriving batch."""
+    """Mean cell per (user, item) maintained by adding each arriving batch's sums."""
     ckpt, state = _paths(spark, "stream_cells", folder)
-    store = SnapshotStore(spark, state, folds.CELL_STATE)
-    run_fold(stream_table(spark, folder, "ratings", max_files_per_trigger), ckpt, fold_into(store, folds.fold_cells))
+    store = SnapshotStore(spark, state, folds.ROLLUP_STATE)
+    add = fold_into(store, folds.rollup_part, folds.merge_rollup)
+    run_fold(stream_table(spark, folder, "ratings", max_files_per_trigger), ckpt, add)
     return folds.cells_table(store.read())
 
 
-RECS_SCHEMA = StructType(
-    [
-        StructField("user_id", LongType()),
-        StructField("rank", IntegerType()),
-        StructField("item_id", LongType()),
-        StructField("score", DoubleType()),
-        StructField("title", StringType()),
-    ]
-)
-
-
 def refresh_recommendations_stream(
     spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Keep every user's default top-5 current as ratings arrive.
 
-    Each batch folds its rows into the (user, item) pre-aggregate, then the
-    recommendations are recomputed from that state (support filters can move
-    with any new row, so the whole neighbourhood is refreshed) and written as
-    the batch's recommendations snapshot.
+    Each batch adds its sums per (user, item).  Once no more ratings wait, the
+    recommendations are recomputed from the sums, if any batch is newer than
+    they are: a new row can move the support filters, and with them anybody's
+    neighbours.
     """
     ckpt, state = _paths(spark, "stream_recommendations", folder)
-    rollup = SnapshotStore(spark, state + "/rollup", folds.ROLLUP_STATE)
-    recs = SnapshotStore(spark, state + "/recommendations", RECS_SCHEMA)
-    movies = tables.movies(spark, folder)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if not rollup.has(batch_id):
-            rollup.commit(folds.fold_rollup(rollup.read(before=batch_id), batch), batch_id)
-        if not recs.has(batch_id):
-            cells = prepare.cells_from_rollup(prepare.supported_rollup_from(rollup.read_batch(batch_id)))
-            recs.commit(rec.recommend(cells, movies), batch_id)
-
-    run_fold(stream_table(spark, folder, "ratings", max_files_per_trigger), ckpt, handle)
-    return recs.read()
-
-
-REGISTRY = StructType(
-    [
-        StructField("file_name", StringType()),
-        StructField("file_id", LongType()),
-        StructField("_header_n", IntegerType()),
-    ]
-)
+    store = SnapshotStore(spark, state + "/rollup", folds.ROLLUP_STATE)
+    add = fold_into(store, folds.rollup_part, folds.merge_rollup)
+    run_fold(stream_table(spark, folder, "ratings", max_files_per_trigger), ckpt, add)
+    path = f"{state}/recommendations/after={store.last_batch():012d}"
+    done = committed_attempts(spark, path)
+    if not done:
+        rollup = folds.merge_rollup(store.read())
+        cells = config.checkpoint(prepare.cells_from_rollup(prepare.supported_rollup_from(rollup)))
+        done = [write_attempt(rec.recommend(cells, tables.movies(spark, folder)), path)]
+    return spark.read.parquet(done[0])
 
 
 def stream_rating_uploads(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest ratings upload lines as a stream with validation and quarantine.
 
-    A registry snapshot remembers, per file name, the first file id and its
-    header's field count; lines of later uploads of the same name are
-    skipped.  Valid rows and quarantined lines are appended to stores keyed by
-    (file_id, line_no), so a replayed batch appends nothing twice.  The lines
-    of one upload are expected to arrive in one batch, as uploads are whole
-    files.
+    Each batch keeps its ratings lines as they are.  A line's fate depends on its
+    file's header and on whether the file was uploaded before, both of which may
+    arrive later, so lines are judged once no more of them wait; valid rows and
+    quarantined lines are then written as tables of their own.
     """
     ckpt, state = _paths(spark, "stream_rating_uploads", folder)
-    registry = SnapshotStore(spark, state + "/registry", REGISTRY)
-    store = state + "/ratings"
-    quarantine = state + "/quarantine"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if registry.has(batch_id):
-            return
-        lines = uploads.distinct_lines(batch.where(F.col("file_name").startswith(uploads.RATINGS_PREFIX)))
-        lines = lines.persist()
-        heads = uploads.header_fields(lines).join(lines.select("file_id", "file_name").distinct(), "file_id")
-        known = (
-            registry.read(before=batch_id)
-            .unionByName(heads.select("file_name", "file_id", "_header_n"))
-            .groupBy("file_name")
-            .agg(F.min_by(F.struct("file_id", "_header_n"), F.col("file_id")).alias("_v"))
-            .select("file_name", "_v.file_id", "_v._header_n")
-        )
-        mine = lines.join(known.select("file_name", "file_id"), ["file_name", "file_id"], "left_semi")
-        p = uploads.parse_rating_lines(mine, known.select("file_id", "_header_n"))
-        valid = p.where("valid").select(
-            "file_id", F.col("line_no").cast("int").alias("line_no"), "user_id", "item_id", "rating", "rated_at"
-        )
-        bad = p.where(~F.col("valid") & ~F.col("blank") & ~F.col("header")).select("file_id", "line_no", "line")
-        sinks.append_new(valid, store, ["file_id", "line_no"])
-        sinks.append_new(bad, quarantine, ["file_id", "line_no"])
-        registry.commit(known, batch_id)
-        lines.unpersist()
-
-    run_fold(stream_table(spark, folder, "upload_lines", max_files_per_trigger), ckpt, handle)
-    if not path_exists(spark, store):
-        return spark.createDataFrame([], uploads.VALID_RATING_SCHEMA)
-    return spark.read.schema(uploads.VALID_RATING_SCHEMA).parquet(store)
+    stream = stream_table(spark, folder, "upload_lines", max_files_per_trigger)
+    store = SnapshotStore(spark, state + "/lines", stream.schema)
+
+    def ratings_lines(batch: DataFrame) -> DataFrame:
+        return uploads.distinct_lines(batch.where(F.col("file_name").startswith(uploads.RATINGS_PREFIX)))
+
+    run_fold(stream, ckpt, fold_into(store, ratings_lines, uploads.distinct_lines))
+    valid, bad = uploads.ingest_rating_lines(store.read())
+    found = []
+    for name, rows in (("quarantine", bad), ("ratings", valid)):
+        path = f"{state}/{name}/after={store.last_batch():012d}"
+        found = committed_attempts(spark, path) or [write_attempt(rows, path)]
+    return spark.read.schema(uploads.VALID_RATING_SCHEMA).parquet(found[0])
 
 
 def serve_requests_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Answer streamed requests from the precomputed default recommendations.
 
-    The recommendations are computed once per input and kept at a stable
-    path; each request joins them on user id (a stream-static join) and the
-    answers go to Spark's exactly-once file sink.
+    The recommendations are kept by the files they were computed from and
+    computed anew when those change; each request joins them on user id (a
+    stream-static join) and the answers go to Spark's exactly-once file sink.
     """
     base = config.store_path(spark, "serve_requests", folder)
-    recs_path = base + "/recommendations"
-    if not path_exists(spark, recs_path + "/_SUCCESS"):
-        recs = rec.recommend(prepare.prepare_cells(tables.ratings(spark, folder)), tables.movies(spark, folder))
-        recs.write.mode("errorifexists").parquet(recs_path)
-    recs = spark.read.parquet(recs_path)
+    path = f"{base}/recommendations/of={table_version(spark, folder, 'ratings')}-{table_version(spark, folder, 'movies')}"
+    done = committed_attempts(spark, path)
+    if not done:
+        cells = config.checkpoint(prepare.prepare_cells(tables.ratings(spark, folder)))
+        done = [write_attempt(rec.recommend(cells, tables.movies(spark, folder)), path)]
+    recs = spark.read.parquet(done[0])
     requests = stream_table(spark, folder, "rating_requests", max_files_per_trigger)
     answers = (
         requests.where(F.col("user_id").isNotNull())
@@ -173,7 +140,7 @@ def serve_requests_stream(spark: SparkSession, folder: str, max_files_per_trigge
         .start()
     )
     q.awaitTermination()
-    return spark.read.parquet(out)
+    return spark.read.schema(answers.schema).parquet(out)
 
 
 def late_rating_drop_report(spark: SparkSession, folder: str, delay_seconds: int = 86400) -> DataFrame:

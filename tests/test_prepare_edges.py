@@ -111,3 +111,10 @@ def test_support_fixed_point_matches_brute_force(spark):
         keep = step
     assert got == sorted(keep)
     assert not any(math.isnan(r[2]) for r in got)
+
+
+def test_support_fixed_point_follows_long_chains(spark):
+    """Each removed item takes a user with it and that user the next item: one link a round."""
+    links = 60
+    rows = [(i, i, 4.0) for i in range(links)] + [(i, i + 1, 4.0) for i in range(links)]
+    assert prepare.support_fixed_point(ratings_df(spark, rows), more_than=1).count() == 0

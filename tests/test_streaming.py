@@ -7,11 +7,13 @@ import random
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from nearfolk.operators import prepare
 from nearfolk.plans import jobs
 from nearfolk.sources import uploads
 from nearfolk.streaming import jobs as sjobs
+from nearfolk.streaming.snapshots import SnapshotStore
 from nearfolk.streaming.watermark import late_rows
 from tests.compare import normalise
 from tests.fixtures import LINES, RATINGS, movies_df
@@ -94,6 +96,63 @@ def test_rating_uploads(spark, folder):
     assert normalise(got.collect()) == normalise(want.collect())
 
 
+def test_uploads_split_anywhere(spark, folder):
+    """A header that comes last, and a re-upload that comes before the original."""
+    lines = sorted(RATING_FILE, key=lambda row: (row[2] == 1, -row[0], row[2]))
+    got = _two_phase(spark, folder, sjobs.stream_rating_uploads, lines, LINES, name="upload_lines")
+    want, _ = uploads.ingest_rating_lines(spark.createDataFrame(RATING_FILE, LINES))
+    assert normalise(got.collect()) == normalise(want.collect())
+
+
+def test_days_are_utc_and_sums_survive_compaction(spark, folder, monkeypatch):
+    monkeypatch.setattr(SnapshotStore, "COMPACT_EVERY", 2)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rated = spark.sql("SELECT timestamp_seconds(1577840400 + 86400 * (id % 2)) AS rated_at, id AS user_id FROM range(8)")
+        for part in range(4):
+            rows = rated.where(F.col("user_id") % 4 == part)
+            rows.coalesce(1).write.mode("append").parquet(f"{folder}/ratings.parquet")
+        got = sjobs.daily_rating_counts_stream(spark, folder, max_files_per_trigger=1).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    # 2020-01-01 01:00 UTC is still the day before in New York.
+    assert {str(r.day): (r.n_rows, r.n_users) for r in got} == {"2020-01-01": (4, 4), "2020-01-02": (4, 4)}
+
+
+def test_requests_are_answered_once_from_current_recommendations(spark, folder, monkeypatch):
+    rows = _ratings()
+    users = sorted({row[0] for row in rows})
+    movies_df(spark, range(25)).write.parquet(f"{folder}/movies.parquet")
+    _write_parts(spark, folder, "ratings", rows[:900], RATINGS, 1)
+
+    def ask(first):
+        asked = [(first + user, user) for user in users] + [(first + 500, None)]
+        spark.createDataFrame(asked, "request_id long, user_id long").coalesce(1).write.mode("append").parquet(
+            f"{folder}/rating_requests.parquet"
+        )
+
+    def current(first):
+        recs = jobs.recommend_all_users(spark, folder).collect()
+        return [(first + r.user_id, r.rank, r.item_id) for r in recs]
+
+    ask(0)
+    # A write that was stopped half way leaves a folder without its success mark.
+    write = sjobs.write_attempt
+    monkeypatch.setattr(sjobs, "write_attempt", lambda df, path: (df.limit(0).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/attempt=stopped"), 1 / 0))
+    with pytest.raises(ZeroDivisionError):
+        sjobs.serve_requests_stream(spark, folder)
+    monkeypatch.setattr(sjobs, "write_attempt", write)
+    sjobs.serve_requests_stream(spark, folder)
+    expected = current(0)
+    _write_parts(spark, folder, "ratings", rows[900:], RATINGS, 1)
+    ask(1000)
+    expected += current(1000)
+    for _ in range(2):
+        got = sjobs.serve_requests_stream(spark, folder).collect()
+        assert sorted((r.request_id, r.rank, r.item_id) for r in got) == sorted(expected)
+
+
 def test_late_rows_match_arrival_replay(spark):
     rows = _ratings(600)
     df = spark.createDataFrame(rows, RATINGS)

@@ -80,3 +80,25 @@ def test_validation_report(spark):
     assert (rep[1].lines, rep[1].blank, rep[1].valid, rep[1].invalid, rep[1].reupload) == (11, 1, 4, 5, False)
     assert (rep[2].reupload, rep[2].valid) == (True, 1)
     assert (rep[5].kind, rep[5].valid, rep[5].invalid) == ("movies", 4, 4)
+
+
+def test_every_line_is_kept_or_quarantined(spark):
+    """Deliberately broken lines: a number no timestamp holds, two carriage returns, a file without line 1."""
+    rows = [
+        (1, "ratings_a.csv", 1, "userId,movieId,rating,timestamp"),
+        (1, "ratings_a.csv", 2, "1,2,3.0,1600000000000000"),
+        (1, "ratings_a.csv", 3, "1,2,3.0,1600000000\r\r"),
+        (1, "ratings_a.csv", 4, "\r\r"),
+        (1, "ratings_a.csv", 5, "\r"),
+        (1, "ratings_a.csv", 6, "1,2,3.0,-9223372036854775808"),
+        (1, "ratings_a.csv", 7, "1,2,3.0,1600000000\r"),
+        (2, "ratings_b.csv", 2, "1,2,3.0,1600000000"),
+        (2, "ratings_b.csv", 3, "  "),
+    ]
+    lines = spark.createDataFrame(rows, LINES)
+    valid, bad = uploads.ingest_rating_lines(lines)
+    assert [(r.file_id, r.line_no) for r in valid.collect()] == [(1, 7)]
+    assert sorted((r.file_id, r.line_no) for r in bad.collect()) == [(1, 2), (1, 3), (1, 4), (1, 6), (2, 2), (2, 3)]
+    outcomes = {(r.file_id, r.line_no): r.outcome for r in uploads.line_outcomes(lines).collect()}
+    assert outcomes[1, 1] == "header" and outcomes[1, 5] == "blank" and outcomes[1, 7] == "valid"
+    assert sum(outcome == "invalid" for outcome in outcomes.values()) == 6
