@@ -1,13 +1,12 @@
-"""Distance metrics over co-rated items, expressed as native aggregates.
+"""Distances between two users over the movies both rated, as native aggregates.
 
-A metric turns the aligned ratings ``a`` and ``b`` of two users on one co-rated
-item into a per-item term, sums the terms over all co-rated items and finishes
-the sum into a distance.  Because the sum is an ordinary Spark aggregate, the
-pairwise job keeps map-side partial aggregation and code generation.
+A metric is any aggregate of the aligned ratings ``a`` and ``b`` of two users,
+so the pairwise job keeps map-side partial aggregation and code generation
+where the aggregate has them.  Pairs for which it gives null have no distance
+and are never neighbours.
 
-Callers may pass their own :class:`Metric`.  A metric must be symmetric
-(``term(a, b) == term(b, a)``): the all-pairs job computes each unordered pair
-once and mirrors it.
+Callers may pass their own :class:`Metric`.  It must be symmetric: the
+all-pairs job computes each unordered pair once and mirrors it.
 """
 
 from __future__ import annotations
@@ -21,24 +20,33 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Metric:
-    """A decomposable distance: ``finish(sum over co-rated items of term(a, b)))``."""
+    """A named distance: an aggregate expression of two rating columns."""
 
     name: str
-    term: Callable[[Column, Column], Column]
-    finish: Callable[[Column], Column]
+    distance: Callable[[Column, Column], Column]
 
-    def distance(self, a: Column, b: Column) -> Column:
-        """Aggregate expression giving the distance of one pair group."""
-        return self.finish(F.sum(self.term(a, b)))
 
+def _cosine(a: Column, b: Column) -> Column:
+    return 1 - F.sum(a * b) / F.sqrt(F.sum(a * a) * F.sum(b * b))
 
-# Euclidean distance over co-rated items, not divided by the overlap size.
-EUCLIDEAN = Metric("euclidean", lambda a, b: (a - b) * (a - b), F.sqrt)
 
-# City-block distance over co-rated items.
-MANHATTAN = Metric("manhattan", lambda a, b: F.abs(a - b), lambda s: s)
+def _correlation(a: Column, b: Column) -> Column:
+    varied = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+    return F.when(varied, 1 - F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b)))
 
-METRICS = {m.name: m for m in (EUCLIDEAN, MANHATTAN)}
+
+# Not divided by the number of co-rated items.
+EUCLIDEAN = Metric("euclidean", lambda a, b: F.sqrt(F.sum((a - b) * (a - b))))
+# City-block distance.
+MANHATTAN = Metric("manhattan", lambda a, b: F.sum(F.abs(a - b)))
+# Greatest difference on a single item.
+LARGEST = Metric("largest", lambda a, b: F.max(F.abs(a - b)))
+# One less the cosine of the angle between the ratings.
+COSINE = Metric("cosine", _cosine)
+# One less Pearson's correlation; none where either side rates all items alike.
+CORRELATION = Metric("correlation", _correlation)
+
+METRICS = {m.name: m for m in (EUCLIDEAN, MANHATTAN, LARGEST, COSINE, CORRELATION)}
 
 
 def resolve(metric: str | Metric) -> Metric:

@@ -24,7 +24,7 @@ DEFAULT_K = 10
 def top_k_neighbors(pairs: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """The ``k`` smallest distances per user, ranked 1..k, with ``n_neighbors`` = rows kept."""
     w = Window.partitionBy("user_id").orderBy(tie_key("distance"), F.col("neighbor_id"))
-    ranked = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    ranked = pairs.where(F.col("distance").isNotNull()).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked
 
 
@@ -35,14 +35,17 @@ def knn(
     include_self: bool = False,
     targets: DataFrame | None = None,
     max_raters_per_split: int | None = DEFAULT_MAX_ROWS_PER_SPLIT,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """Up to ``k`` nearest users sharing a co-rated item.
 
     Output ``(user_id, rank, neighbor_id, distance, n_common)``.  With
     ``include_self`` the user competes as its own neighbour (at distance 0 for
-    the Euclidean metric).  Users without any co-rater give no rows.
+    the Euclidean metric).  With ``targets`` only their neighbours are searched,
+    and with ``among`` as well only among those users.  Users without any
+    co-rater give no rows.
     """
-    pairs = user_distances(cells, metric, targets, include_self, max_raters_per_split)
+    pairs = user_distances(cells, metric, targets, include_self, max_raters_per_split, among)
     return top_k_neighbors(pairs, k).select("user_id", "rank", "neighbor_id", "distance", "n_common")
 
 

@@ -26,7 +26,7 @@ def positive_cells(cells: DataFrame) -> DataFrame:
     return cells.where(F.col("rating") > 0).select("user_id", "item_id", "rating")
 
 
-def _sides(cells: DataFrame, targets: DataFrame | None):
+def _sides(cells: DataFrame, targets: DataFrame | None, among: DataFrame | None = None):
     pos = positive_cells(cells)
     left = pos.withColumnRenamed("rating", "rating_a")
     if targets is not None:
@@ -34,6 +34,9 @@ def _sides(cells: DataFrame, targets: DataFrame | None):
     right = pos.select(
         F.col("item_id"), F.col("user_id").alias("neighbor_id"), F.col("rating").alias("rating_b")
     )
+    if among is not None:
+        others = among.select(F.col("user_id").alias("neighbor_id")).distinct()
+        right = right.join(others, "neighbor_id", "left_semi")
     return left, right
 
 
@@ -60,6 +63,7 @@ def user_distances(
     targets: DataFrame | None = None,
     include_self: bool = True,
     max_raters_per_split: int | None = DEFAULT_MAX_ROWS_PER_SPLIT,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """Distance and overlap of every ordered pair sharing a co-rated item.
 
@@ -67,10 +71,11 @@ def user_distances(
     metric over co-rated items and is not normalised by ``n_common``.  Self
     pairs (distance from a user's cells to themselves) are included unless
     ``include_self`` is false.  With ``targets`` only pairs whose ``user_id``
-    is a target are produced; neighbours range over all users.
+    is a target are produced; neighbours range over all users, or over those
+    ``among`` lists.
     """
     m = resolve(metric)
-    left, right = _sides(cells, targets)
+    left, right = _sides(cells, targets, among)
     a, b = F.col("rating_a"), F.col("rating_b")
     if targets is not None:
         cond = None if include_self else F.col("user_id") != F.col("neighbor_id")

@@ -296,6 +296,29 @@ def export_recommendations_csv(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_csv(spark, path, recs.schema)
 
 
+def recommend_with_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Default top-5 over stored ratings and valid uploaded ones, with titles of the merged catalogue."""
+    uploaded = ingest_rating_uploads(spark, folder).select("user_id", "item_id", "rating")
+    cells = config.checkpoint(prepare.prepare_cells(tables.ratings(spark, folder).unionByName(uploaded)))
+    recs = rec.recommend(cells, merge_catalogue_uploads(spark, folder))
+    return sinks.write_table(recs, config.run_path(spark, "recommendations_with_uploads"))
+
+
+def recommend_new_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-5 for users with too few ratings to be prepared, from the prepared users nearest to them."""
+    return rec.recommend_new_users(tables.ratings(spark, folder), tables.movies(spark, folder))
+
+
+def explain_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """The neighbours behind every default recommendation and what they gave the movie."""
+    return rec.explain_recommendations(_cells(spark, folder))
+
+
+def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten movies rated most alike by the same users, for every movie."""
+    return rec.similar_items(_cells(spark, folder), tables.movies(spark, folder))
+
+
 # Catalogue and quality -----------------------------------------------------------
 
 
@@ -385,6 +408,11 @@ def holdout_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.hit_rate(prepare.prepare_cells_with_time(tables.ratings(spark, folder, RATINGS_ALL)))
 
 
+def compare_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """Prediction error of each user's latest cell by distance function and number of neighbours."""
+    return evaluation.compare_distances(prepare.prepare_cells_with_time(tables.ratings(spark, folder, RATINGS_ALL)))
+
+
 def approx_item_distinct_raters(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct raters per movie (HyperLogLog++), a cheap popularity measure."""
     return approx.approx_item_distinct_raters(tables.ratings(spark, folder, ("user_id", "item_id")))

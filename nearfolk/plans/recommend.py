@@ -24,15 +24,18 @@ from pyspark.sql import functions as F
 from nearfolk.config import checkpoint
 from nearfolk.functions.metrics import EUCLIDEAN, Metric
 from nearfolk.operators.catalogue import titles_catalogue_order, titles_ranked
-from nearfolk.operators.neighbors import DEFAULT_K, knn, knn_no_overlap_first
+from nearfolk.operators.neighbors import DEFAULT_K, knn, knn_no_overlap_first, top_k_neighbors
+from nearfolk.operators.prepare import prepare_cells
 from nearfolk.operators.scoring import (
     DEFAULT_N,
     exclude_score_matches,
+    neighbor_ratings,
     scores_rater_mean,
     scores_zero_filled,
     top_n_items,
     unseen_scores,
 )
+from nearfolk.operators.similarity import positive_cells, user_distances
 from nearfolk.operators.skew import DEFAULT_MAX_ROWS_PER_SPLIT
 
 
@@ -129,6 +132,54 @@ def recommend(
     return titles_catalogue_order(top, movies)
 
 
+def recommend_new_users(ratings: DataFrame, movies: DataFrame, k: int = DEFAULT_K, n: int = DEFAULT_N) -> DataFrame:
+    """Recommendations for users with too few ratings to be prepared, from the prepared users nearest to them."""
+    cells = checkpoint(prepare_cells(ratings, user_more_than=0))
+    prepared = checkpoint(prepare_cells(ratings).select("user_id").distinct())
+    new = checkpoint(cells.select("user_id").distinct().join(prepared, "user_id", "left_anti"))
+    nearest = checkpoint(knn(cells, k, targets=new, among=prepared))
+    top = top_n_items(unseen_scores(nearest, cells), n)
+    return titles_ranked(top, movies).select("user_id", "rank", "item_id", "score", "title")
+
+
+def explain_recommendations(cells: DataFrame, k: int = DEFAULT_K, n: int = DEFAULT_N) -> DataFrame:
+    """The neighbours behind each recommended item: what they gave it and how near they are.
+
+    Output ``(user_id, rank, item_id, neighbor_id, rating, distance, n_common)``;
+    the mean rating per user and rank is the item's score.
+    """
+    nearest = checkpoint(knn(cells, k).drop("rank"))
+    top = top_n_items(unseen_scores(nearest, cells), n).select("user_id", "rank", "item_id")
+    gave = neighbor_ratings(nearest, cells).join(top, ["user_id", "item_id"])
+    return gave.join(nearest, ["user_id", "neighbor_id"]).select(
+        "user_id", "rank", "item_id", "neighbor_id", "rating", "distance", "n_common"
+    )
+
+
+def similar_items(cells: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` items rated most alike by the same users, for each item.
+
+    Similarity is the cosine of two items' positive ratings over all users, a
+    missing one counting as 0.  Output ``(item_id, rank, similar_item_id,
+    similarity, n_common, title)``.
+    """
+    by_item = positive_cells(cells).select(
+        F.col("item_id").alias("user_id"), F.col("user_id").alias("item_id"), "rating"
+    )
+    product = Metric("product", lambda a, b: F.sum(a * b))
+    pairs = user_distances(by_item, product, include_self=False)
+    length = by_item.groupBy("user_id").agg(F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("length"))
+    other = length.select(F.col("user_id").alias("neighbor_id"), F.col("length").alias("other_length"))
+    cosine = F.col("distance") / (F.col("length") * F.col("other_length"))
+    pairs = pairs.join(length, "user_id").join(other, "neighbor_id").withColumn("distance", -cosine)
+    best = top_k_neighbors(pairs, k).select(
+        F.col("user_id").alias("of_item"), "rank", F.col("neighbor_id").alias("item_id"), (-F.col("distance")).alias("similarity"), "n_common"
+    )
+    return titles_ranked(best, movies).select(
+        F.col("of_item").alias("item_id"), "rank", F.col("item_id").alias("similar_item_id"), "similarity", "n_common", "title"
+    )
+
+
 def requested_users(requests: DataFrame) -> DataFrame:
     """Distinct non-null user ids of a request table."""
     return requests.where(F.col("user_id").isNotNull()).select("user_id").distinct()
