@@ -98,16 +98,6 @@ def scores_zero_filled(
     )
 
 
-def exclude_seen(scores: DataFrame, cells: DataFrame) -> DataFrame:
-    """Scores of items the user has no cell for."""
-    return scores.join(cells.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
-
-
-def restrict_to_seen(scores: DataFrame, cells: DataFrame) -> DataFrame:
-    """Scores of items the user has a cell for."""
-    return scores.join(cells.select("user_id", "item_id"), ["user_id", "item_id"], "left_semi")
-
-
 def exclude_score_matches(scores: DataFrame, cells: DataFrame) -> DataFrame:
     """Drop scores equal, as numbers, to the id of any item the user has a cell for.
 

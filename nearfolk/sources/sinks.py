@@ -8,7 +8,7 @@ they do not hold yet, so a rerun after a stop adds nothing twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -37,23 +37,28 @@ def append_new(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _csv_field(name: str, kind: str) -> Column:
+    """The column's text in a CSV line; a null is nothing, an empty string ``""``."""
+    value = F.col(f"`{name}`").cast("string")
+    if kind == "string":
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        value = F.when((value == "") | value.rlike(r'[,"\r\n]|^\s|\s\z'), quoted).otherwise(value)
+    return F.coalesce(value, F.lit(""))
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a folder of CSV files with a header.
 
-    Strings holding a comma, quote or edge space are quoted with inner quotes
-    doubled; an empty string is written as ``""`` and a null as nothing.
+    Strings holding a comma, quote, line break or edge space are quoted with
+    inner quotes doubled; an empty string is written as ``""`` and a null as nothing.
     """
-    (
-        df.write.option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("quoteAll", False)
-        .option("emptyValue", '""')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .mode("errorifexists")
-        .csv(path)
-    )
+    line = F.concat_ws(",", *(_csv_field(name, kind) for name, kind in df.dtypes))
+    # Row numbers start anew in each task, which writes one file.
+    first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    lines = df.select(line.alias("line"), first.alias("first"))
+    header = F.lit(",".join(df.columns))
+    rows = F.when(F.col("first"), F.array(header, F.col("line"))).otherwise(F.array("line"))
+    lines.select(F.explode(rows).alias("value")).write.mode("errorifexists").text(path)
 
 
 # Marker handed to the CSV parser for empty unquoted fields.  Only a field
@@ -70,17 +75,10 @@ def read_csv(spark, path: str, schema) -> DataFrame:
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "FAILFAST")
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", "")
         .schema(schema)
         .csv(path)
     )
-
-
-def read_csv_table(spark, path: str, column_names: list[str] | None = None, infer: bool = True) -> DataFrame:
-    """Read a CSV file with a header, inferring types; optionally rename columns by position."""
-    df = spark.read.option("header", True).option("inferSchema", infer).option("escape", '"').csv(path)
-    if column_names:
-        df = df.select(*[F.col(c).alias(n) for c, n in zip(df.columns, column_names)])
-    return df

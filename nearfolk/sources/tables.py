@@ -7,6 +7,7 @@ Only the named columns are selected, so the parquet scan reads just those
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RATING_COLUMNS = ("user_id", "item_id", "rating", "rated_at", "received_at")
 
@@ -38,3 +39,25 @@ def rating_requests(spark: SparkSession, folder: str) -> DataFrame:
 def upload_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw uploaded CSV lines, one row per physical line."""
     return read_table(spark, folder, "upload_lines")
+
+
+RATINGS_CSV = "user_id long, item_id long, rating double, timestamp long"
+MOVIES_CSV = "item_id long, title string, genres string"
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A CSV file or folder with headers, its columns taken by position; quotes inside fields are doubled."""
+    options = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": True}
+    return spark.read.options(**options).schema(schema).csv(path)
+
+
+def csv_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """Ratings from CSV files with the columns user, movie, rating and epoch seconds."""
+    return read_csv_table(spark, path, RATINGS_CSV).select(
+        "user_id", "item_id", "rating", F.timestamp_seconds("timestamp").alias("rated_at")
+    )
+
+
+def csv_movies(spark: SparkSession, path: str) -> DataFrame:
+    """The catalogue from CSV files with the columns movie, title and genres."""
+    return read_csv_table(spark, path, MOVIES_CSV)

@@ -65,7 +65,7 @@ def test_csv_export_round_trip(spark):
     sinks.export_csv(recs, path)
     back = sinks.read_csv(spark, path, recs.schema)
     assert sorted(back.collect()) == sorted(recs.collect())
-    text = "".join(open(p).read() for p in __import__("glob").glob(path.replace("file:", "") + "/*.csv"))
+    text = "".join(open(p).read() for p in __import__("glob").glob(path.replace("file:", "") + "/part-*"))
     assert text.startswith("user_id,rank,item_id,score,title")
     assert '"Say ""Hi"", Bob (1999)"' in text and '""' in text
 
@@ -121,3 +121,22 @@ def test_factorised_model_shape(spark):
 
 def test_movies_helper_titles(spark):
     assert [r.title for r in movies_df(spark, [3]).collect()] == ["Item 3"]
+
+
+def test_csv_fields_that_need_quotes(spark, tmp_path):
+    titles = [" edge ", 'say "hi", twice', "two\nlines", "", None, "plain", "tab\t", "carriage\rreturn", '"']
+    df = spark.createDataFrame(list(enumerate(titles)), "item_id long, title string").repartition(3)
+    sinks.export_csv(df, f"{tmp_path}/titles")
+    assert sorted(sinks.read_csv(spark, f"{tmp_path}/titles", df.schema).collect()) == sorted(df.collect())
+    text = "\n".join(path.read_text() for path in tmp_path.glob("titles/part-*"))
+    assert '" edge "' in text and "\n5,plain" in text and text.count("item_id,title") == 3
+
+
+def test_recommends_from_csv_files(spark, tmp_path):
+    ratings = [(u, i, 1 + (u * i) % 5, 1600000000) for u in range(14) for i in range(14) if (u + i) % 9]
+    (tmp_path / "ratings.csv").write_text("userId,movieId,rating,timestamp\n" + "".join(f"{u},{i},{r}.0,{t}\n" for u, i, r, t in ratings))
+    (tmp_path / "movies.csv").write_text("movieId,title,genres\n" + "".join(f'{i},"Film ""{i}"", The (1999)",Drama\n' for i in range(14)))
+    stored = tables.csv_ratings(spark, f"{tmp_path}/ratings.csv")
+    recs = recommend(prepare.prepare_cells(stored), tables.csv_movies(spark, f"{tmp_path}/movies.csv")).collect()
+    assert stored.count() == len(ratings) and stored.first().rated_at.year == 2020
+    assert recs and all(r.title == f'Film "{r.item_id}", The (1999)' for r in recs)
