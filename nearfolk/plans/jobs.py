@@ -424,7 +424,7 @@ def approx_popular_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def factorised_rating_model(spark: SparkSession, folder: str) -> DataFrame:
-    """ALS factors from the prepared cells; top five movies per user by predicted rating."""
+    """Low-rank factors of the prepared cells: each user's five unseen movies with the highest predicted rating."""
     return factorisation.factorised_recommendations(_cells(spark, folder))
 
 

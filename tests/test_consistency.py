@@ -113,10 +113,13 @@ def test_factorised_model_shape(spark):
     from nearfolk.operators.factorisation import factorised_recommendations
 
     out = factorised_recommendations(cells, n=3)
-    assert out.columns == ["user_id", "rank", "item_id", "predicted", "seen"]
+    assert out.columns == ["user_id", "rank", "item_id", "predicted"]
+    assert out.join(cells, ["user_id", "item_id"]).count() == 0
     per_user = out.groupBy("user_id").count().agg(F.max("count")).first()[0]
     assert per_user <= 3
-    assert out.select("user_id").distinct().count() == cells.select("user_id").distinct().count()
+    items = cells.select("item_id").distinct().count()
+    unfinished = cells.groupBy("user_id").count().where(F.col("count") < items)
+    assert out.select("user_id").distinct().count() == unfinished.count()
 
 
 def test_movies_helper_titles(spark):
