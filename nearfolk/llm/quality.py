@@ -37,14 +37,16 @@ def features(hashes: Column, buckets: int) -> Column:
     return F.transform(F.concat(hashes, runs(hashes, 2)), lambda x: F.pmod(x, F.lit(buckets)).cast("int"))
 
 
-def log_ratios(documents: DataFrame, trusted: DataFrame, buckets: int, prior: float) -> DataFrame:
+def log_ratios(documents: DataFrame, trusted: DataFrame, max_trusted: int, buckets: int, prior: float) -> DataFrame:
     """One row with ``ratios``: per bucket the log of its share in trusted text over that in all text.
 
     ``prior`` occurrences with the corpus's own share are added to each bucket
     of the trusted model, so that rare buckets, and all of them without trusted
     text, say little.
     """
-    flags = trusted.select("doc_id").distinct().withColumn("is_trusted", F.lit(1))
+    flags = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(max_trusted)
+    # At most max_trusted ids, so texts stay where they are read.
+    flags = F.broadcast(flags.withColumn("is_trusted", F.lit(1)))
     texts = documents.select("doc_id", "text").join(flags, "doc_id", "left")
     hashes = texts.select("is_trusted", word_hashes(F.col("text")).alias("hashes"))
     counts = (
@@ -73,6 +75,7 @@ def judge_documents(
     min_words: int = 50,
     max_repeat_percent: int = 50,
     min_score: float = -0.03,
+    max_trusted: int = 100_000,
     buckets: int = 10_000,
     prior: float = 100.0,
 ) -> DataFrame:
@@ -84,10 +87,11 @@ def judge_documents(
     twice or more.  ``base_failed`` marks texts of under ``min_words`` words or
     with over ``max_repeat_percent`` percent of them in repeats.  The others are
     kept if their mean log ratio reaches ``min_score``.  ``trusted`` lists the
-    ``doc_id`` of documents known to be good.  Null and empty texts have no words.
+    ``doc_id`` of documents known to be good, of which ``max_trusted`` at most,
+    chosen by hash, make up the trusted model.  Null and empty texts have no words.
     """
     n_words = F.size("hashes").cast("long")
-    ratios = log_ratios(documents, trusted, buckets, prior)
+    ratios = log_ratios(documents, trusted, max_trusted, buckets, prior)
     ordered = F.sort_array(F.transform("windows", lambda x, i: F.struct(x.alias("hash"), i.alias("at"))))
     repeats = F.size(F.array_distinct("windows")) < F.size("windows")
 
