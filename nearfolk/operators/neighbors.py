@@ -16,7 +16,7 @@ from nearfolk.functions.columns import tie_key
 from nearfolk.functions.metrics import EUCLIDEAN, Metric
 from nearfolk.operators.similarity import user_distances
 from nearfolk.operators.skew import DEFAULT_MAX_ROWS_PER_SPLIT
-from nearfolk.operators.strangers import stranger_pairs
+from nearfolk.operators.strangers import first_strangers, stranger_pairs
 
 DEFAULT_K = 10
 
@@ -58,23 +58,28 @@ def knn_no_overlap_first(
 ) -> DataFrame:
     """``k`` smallest distances where users sharing nothing count as distance -1.
 
-    Strangers therefore rank first, lowest id first.  Only each user's ``k``
-    lowest-id strangers can be chosen, so only those are generated.  With
+    Strangers therefore rank first, lowest id first, and a user with ``k`` of
+    them needs no distances.  They are looked for among the lowest ids first;
+    only users still short of ``k`` are compared with everybody.  With
     ``include_self`` the user itself competes: at distance 0 when it has a
     positive cell, else as a stranger at -1.
     """
-    # The pair table feeds both the stranger search and the ranking; it is
-    # materialised once instead of being aggregated twice.
-    pairs = checkpoint(user_distances(cells, metric, None, include_self, max_raters_per_split))
-    users = cells.select("user_id").distinct()
-    strangers = stranger_pairs(users, pairs.select("user_id", "neighbor_id"), exclude_self=not include_self, k=k)
-    marked = strangers.select(
-        "user_id",
-        "neighbor_id",
-        F.lit(0).cast("long").alias("n_common"),
-        F.lit(-1.0).alias("distance"),
+    first = checkpoint(first_strangers(cells, not include_self, k))
+    settled = first.where(F.size("neighbor_ids") == k).select("user_id", F.posexplode("neighbor_ids").alias("at", "neighbor_id"))
+    settled = settled.select(
+        "user_id", (F.col("at") + 1).cast("int").alias("rank"), "neighbor_id", F.lit(-1.0).alias("distance")
     )
-    return top_k_neighbors(pairs.unionByName(marked), k).select("user_id", "rank", "neighbor_id", "distance")
+    # Everyone else may need later strangers and distances, from one pair table.
+    short = first.where(F.size("neighbor_ids") < k).select("user_id")
+    pairs = checkpoint(user_distances(cells, metric, short, max_raters_per_split=max_raters_per_split))
+    users = cells.select("user_id").distinct()
+    overlap = pairs.select("user_id", "neighbor_id")
+    strangers = stranger_pairs(users, overlap, exclude_self=not include_self, k=k, targets=short)
+    marked = strangers.select("user_id", "neighbor_id", F.lit(0).cast("long").alias("n_common"), F.lit(-1.0).alias("distance"))
+    if not include_self:
+        pairs = pairs.where("user_id != neighbor_id")
+    ranked = top_k_neighbors(pairs.unionByName(marked), k)
+    return settled.unionByName(ranked.select("user_id", "rank", "neighbor_id", "distance"))
 
 
 def no_overlap_pairs(cells: DataFrame, max_raters_per_split: int | None = DEFAULT_MAX_ROWS_PER_SPLIT) -> DataFrame:

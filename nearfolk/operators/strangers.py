@@ -19,7 +19,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nearfolk.config import checkpoint
 from nearfolk.operators.indexing import dense_index
+from nearfolk.operators.similarity import overlapping_users
 
 
 def _gaps(users_idx: DataFrame, blocked: DataFrame, n_users: int) -> DataFrame:
@@ -42,8 +44,8 @@ def _blocked_positions(users_idx: DataFrame, overlap: DataFrame, block_self: boo
     return blocked
 
 
-def _lowest_positions(users_idx: DataFrame, blocked: DataFrame, n_users: int, k: int, chunk: int) -> DataFrame:
-    """``(user_id, pos)``: each user's ``k`` lowest positions that are not blocked."""
+def _lowest_positions(targets: DataFrame, blocked: DataFrame, n_users: int, k: int, chunk: int) -> DataFrame:
+    """``(user_id, pos)``: each target's ``k`` lowest positions that are not blocked."""
     c = F.floor(F.col("pos") / chunk).cast("long")
     size = F.least(F.lit(chunk), F.lit(n_users) - F.col("c") * chunk)
     per_chunk = blocked.groupBy("user_id", c.alias("c")).agg(F.countDistinct("pos").alias("_nb"))
@@ -52,7 +54,7 @@ def _lowest_positions(users_idx: DataFrame, blocked: DataFrame, n_users: int, k:
     n_chunks = -(-n_users // chunk)
     last = F.least(F.coalesce(F.col("_nf"), F.lit(0)) + k, F.lit(n_chunks)) - 1
     candidates = (
-        users_idx.select("user_id")
+        targets.select("user_id")
         .join(n_full, "user_id", "left")
         .select("user_id", F.explode(F.sequence(F.lit(0).cast("long"), last.cast("long"))).alias("c"))
         .join(full, ["user_id", "c"], "left_anti")
@@ -82,6 +84,7 @@ def stranger_pairs(
     exclude_self: bool = True,
     k: int | None = None,
     chunk: int = DEFAULT_CHUNK,
+    targets: DataFrame | None = None,
 ) -> DataFrame:
     """``(user_id, neighbor_id)`` for users who share no co-rated item.
 
@@ -89,7 +92,8 @@ def stranger_pairs(
     ordered pairs that do share an item (self pairs where they exist).  With
     ``exclude_self`` a user is never its own stranger; otherwise a user with no
     positive cell is its own stranger.  With ``k`` only each user's ``k``
-    lowest-id strangers are returned.
+    lowest-id strangers are returned, and with ``targets`` as well only those of
+    the users it lists; ``overlap`` then needs only their pairs.
     """
     users_idx = dense_index(users, "user_id")
     n_users = users_idx.count()
@@ -100,6 +104,24 @@ def stranger_pairs(
     elif k <= 0 or n_users == 0:
         picked = users_idx.select("user_id", "pos").limit(0)
     else:
-        picked = _lowest_positions(users_idx, blocked, n_users, k, chunk)
+        picked = _lowest_positions(users_idx if targets is None else targets, blocked, n_users, k, chunk)
     idx = users_idx.select(F.col("user_id").alias("neighbor_id"), "pos")
     return picked.join(idx, "pos").select("user_id", "neighbor_id")
+
+
+def first_strangers(cells: DataFrame, exclude_self: bool, k: int, first: int = DEFAULT_CHUNK) -> DataFrame:
+    """``(user_id, neighbor_ids)``: up to ``k`` strangers of every user among the ``first`` lowest ids.
+
+    Only the cells of those few users are joined with all others', so most users
+    of a table in which many pairs share nothing are settled cheaply.
+    """
+    users = cells.select("user_id").distinct()
+    lowest = checkpoint(users.orderBy("user_id").limit(first))
+    blocked = overlapping_users(cells, lowest)
+    if exclude_self:
+        blocked = blocked.unionByName(lowest.select("user_id", F.col("user_id").alias("neighbor_id")))
+    blocked = blocked.groupBy("user_id").agg(F.collect_set("neighbor_id").alias("blocked"))
+    # One row with at most ``first`` ids.
+    every = lowest.agg(F.sort_array(F.collect_list("user_id")).alias("ids")).scalar()
+    free = F.array_except(every, F.coalesce("blocked", F.array().cast("array<bigint>")))
+    return users.join(blocked, "user_id", "left").select("user_id", F.slice(free, 1, k).alias("neighbor_ids"))
