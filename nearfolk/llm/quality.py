@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearfolk.config import checkpoint
+from nearfolk.llm.sampling import sample_by_hash
 
 SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -44,7 +45,7 @@ def log_ratios(documents: DataFrame, trusted: DataFrame, max_trusted: int, bucke
     of the trusted model, so that rare buckets, and all of them without trusted
     text, say little.
     """
-    flags = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(max_trusted)
+    flags = sample_by_hash(trusted.select("doc_id").distinct(), "doc_id", max_trusted)
     # At most max_trusted ids, so texts stay where they are read.
     flags = F.broadcast(flags.withColumn("is_trusted", F.lit(1)))
     texts = documents.select("doc_id", "text").join(flags, "doc_id", "left")

@@ -19,6 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearfolk.config import checkpoint
+from nearfolk.llm.sampling import sample_by_hash
+
 #: In the order in which spans of one place are listed.
 PATTERNS = {
     "assign": re.compile(
@@ -136,10 +139,11 @@ def train(findings: DataFrame, recall: float = 0.95, max_findings: int = 6_000)
     ``recall`` of its secrets, but 0.5 at least.  Without findings of both classes
     the network accepts nothing.
     """
+    findings = checkpoint(findings.distinct())
     rows = [
         row
         for secret in (True, False)
-        for row in findings.where(F.col("secret") == secret).distinct().orderBy(F.xxhash64("window")).limit(max_findings).collect()
+        for row in sample_by_hash(findings.where(F.col("secret") == secret), "window", max_findings).collect()
     ]
     network = Network.initial()
     secret = np.array([row.secret for row in rows], bool)

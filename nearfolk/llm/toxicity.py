@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearfolk.llm.sampling import sample_by_hash
 from nearfolk.llm.words import PUNCTUATION, batches, hash_words, mix
 
 #: Terms of each line are swapped for one another.
@@ -154,7 +155,7 @@ def train(
                 yield pa.record_batch({"feature": hashed.view(np.int64), "held": held, "toxic": bad})
 
     chosen = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id")
-    chosen = chosen.agg(F.max("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_labelled)
+    chosen = sample_by_hash(chosen.agg(F.max("toxic").cast("int").alias("toxic")), "doc_id", max_labelled)
     # At most max_labelled rows, so texts stay where they are read.
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
     texts, bad = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
