@@ -128,6 +128,13 @@ def _bytes(texts: pa.Array) -> list[bytes]:
     return [text or b"" for text in texts.cast(pa.binary()).to_pylist()]
 
 
+def _by_size(parts: Iterator[pa.RecordBatch], size: int = 10 << 20) -> Iterator[pa.RecordBatch]:
+    """Batches of about ``size`` bytes of text, which bounds the arrays over their words."""
+    for batch in parts:
+        for part in batches(_bytes(batch["text"]), size):
+            yield batch.slice(part.start, part.stop - part.start)
+
+
 def train(documents: DataFrame, states: int = 8, rounds: int = 8, frequent_words: int = 100_000) -> LanguageModel:
     """Learns word counts and latent states from the ``text`` of all ``documents``.
 
@@ -137,13 +144,13 @@ def train(documents: DataFrame, states: int = 8, rounds: int = 8, frequent_words
     """
 
     def count_words(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in parts:
+        for batch in _by_size(parts):
             words, symbols, _ = read_words(_bytes(batch["text"]))
             words, place, count = np.unique(words, return_index=True, return_counts=True)
             yield pa.record_batch({"word": words.view(np.int64), "symbol": symbols[place].astype(np.int32), "count": count})
 
     def read_symbols(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in parts:
+        for batch in _by_size(parts):
             _, symbols, first = read_words(_bytes(batch["text"]), hashes=False)
             texts = np.split(symbols.astype("<u2"), first[1:-1])
             yield pa.record_batch({"part": np.arange(len(batch)) % rounds, "symbols": pa.array([one.tobytes() for one in texts], pa.binary())})
@@ -156,7 +163,11 @@ def train(documents: DataFrame, states: int = 8, rounds: int = 8, frequent_words
         weights[row.symbol] += row.tokens + SMOOTHING * row.words
         occurrences[row.symbol] += row.tokens
         words += row.words
-    frequent = vocabulary.orderBy(F.desc("count"), "word").limit(frequent_words).select("word", "count").toArrow()
+    # Only words above the wanted rank are ordered, not the best of every partition.
+    rank = max(0.0, 1 - frequent_words / max(1, words))
+    often = vocabulary.agg(F.percentile_approx("count", rank, 100_000)).first()[0] or 0
+    frequent = vocabulary.where(F.col("count") > (often if rank else 0))
+    frequent = frequent.orderBy(F.desc("count"), "word").limit(frequent_words).select("word", "count").toArrow()
     word = frequent["word"].to_numpy().view(np.uint64)
     order = np.argsort(word)
 
@@ -201,7 +212,7 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     frequent, frequent_logs, chain = model.frequent, np.log10(model.frequent_counts + SMOOTHING), model.chain
 
     def read(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in parts:
+        for batch in _by_size(parts):
             words, symbols, first = read_words(_bytes(batch["text"]))
             text = np.repeat(np.arange(len(batch)), np.diff(first))
             gain = chain.log_chances(symbols, first) / np.log(10) - np.bincount(text, per_symbol[symbols], len(batch))
