@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from nearfolk.config import checkpoint
 from nearfolk.llm.components import connected_components
+from nearfolk.llm.sampling import sample_by_hash
 
 HALVES = (0x00000000FFFFFFFF, 0xFFFFFFFF00000000)
 BITS = 64
@@ -145,7 +146,7 @@ def near_links(distinct: DataFrame, distance: int, shard_rows: int, sample_rows:
     """
     radius = distance // 2
     rows = distinct.count()
-    sample = distinct.orderBy(F.xxhash64("fingerprint")).limit(sample_rows).toArrow()["fingerprint"]
+    sample = sample_by_hash(distinct, "fingerprint", sample_rows).toArrow()["fingerprint"]
     sample = sample.to_numpy().view(np.uint64)
     trees, first = [], 0
     for half in map(np.uint64, HALVES):
@@ -216,6 +217,8 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, distance:
     repeated.  A group without any ``doc_id`` keeps its different texts.
     """
     groups = near_duplicates(documents, shingle_words, distance)
-    stays = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("s")
-    kept = documents.alias("d").join(stays, F.col("d.doc_id").eqNullSafe(F.col("s.doc_id")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "text"])
+    # One key for the join and for dropping repeated rows, so that texts are shuffled once.
+    key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("key")
+    stays = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(key)
+    rows = documents.select(F.struct(*documents.columns).alias("document"), F.xxhash64("text").alias("text_id"), key)
+    return rows.join(stays, "key", "left_semi").dropDuplicates(["key", "text_id"]).select("document.*")
