@@ -136,7 +136,7 @@ def pack_documents(
     tokenizer: str | None = None,
     window: int = 2048,
     end_id: int = 1,
-    block_tokens: int = 4_000_000,
+    block_tokens: int = 1_000_000,
 ) -> DataFrame:
     """Pieces of all ``documents`` (``doc_id``, ``text``), dealt to sequences of ``window`` tokens.
 

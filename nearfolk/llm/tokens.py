@@ -14,19 +14,22 @@ class WordTokenizer(dict):
     A byte-level BPE tokenizer that joins a space to the word after it encodes
     each such word by itself, and natural text repeats its words.  The ids of
     words with their space are therefore kept here, about ``cache_words`` at
-    most; then the cache starts anew.  Texts where a space touches other white
+    most: of each half that many, those not used while the next fills up are
+    forgotten.  Texts where a space touches other white
     space can't be cut into words and are encoded whole.
     """
 
-    def __init__(self, path: str, cache_words: int = 1_200_000):
+    def __init__(self, path: str, cache_words: int = 600_000):
         super().__init__()
         # Spark's tasks already use every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.cache_words = cache_words
+        self.older: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        if len(self) > self.cache_words:
+        if len(self) > self.cache_words // 2:
+            self.older = dict(self)
             self.clear()
         first, *words = text.split(" ")
         last = words.pop() if words else None
@@ -40,7 +43,7 @@ class WordTokenizer(dict):
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise UnevenSpace
-        ids = self[word] = self._ids(" " + word)
+        ids = self[word] = self.older.get(word) or self._ids(" " + word)
         return ids
 
     def _ids(self, text: str) -> bytes:
