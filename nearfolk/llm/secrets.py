@@ -2,7 +2,8 @@
 
 Patterns name three kinds of finding.  Every other long token with digits is a
 candidate that a small convolutional network judges by its characters and those
-around it.  The network learns from labelled findings; its scores are calibrated
+around it: a window slides over all of them, and the highest score counts, so a
+secret shows however long the path that it ends.  The network learns from labelled findings; its scores are calibrated
 and the threshold is the highest that still recalls a stated share of held-back
 findings.
 """
@@ -34,8 +35,10 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_
 #: A quick look for these tells which texts can hold findings or candidates at all.
 HINTS = "(?i:password|passwd|secret|token|api_?key)|AKIA|[0-9a-f]{24}|[0-9][A-Za-z0-9+/_-]{8}|[A-Za-z0-9+/_-]{8}[0-9]"
 KINDS = [*PATTERNS, "model"]
-#: Characters the network reads: the start of a candidate and what stands before it.
-BEFORE, LENGTH = 24, 64
+#: Characters read on either side of a candidate, those in a window, and those from one window to the next.
+AROUND, LENGTH, STEP = 24, 64, 16
+#: Characters around a candidate are told apart from its own, so that it is not taken for a secret beside it.
+OUTSIDE = bytes(character | 128 for character in range(256))
 Span = tuple[str, int, int]
 
 
@@ -50,15 +53,15 @@ def candidates(text: str) -> list[tuple[int, int]]:
     return [m.span() for m in CANDIDATE.finditer(text)]
 
 
-def window(text: str, start: int, end: int, context_end: int | None = None) -> bytes:
-    """The candidate's characters after up to ``BEFORE`` others, padded to ``LENGTH``.
+def surroundings(text: str, start: int, end: int, context_end: int | None = None) -> bytes:
+    """The whole candidate between ``AROUND`` characters on either side, padded where the text ends.
 
-    The others end at ``context_end`` if given, else where the candidate starts.
+    Those before it end at ``context_end`` if given, else where the candidate starts.
     """
     last = start if context_end is None else context_end
-    before = text[max(0, last - BEFORE) : last].rjust(BEFORE, "\0")
-    read = before + text[start:end][: LENGTH - BEFORE].ljust(LENGTH - BEFORE, "\0")
-    return read.encode("latin-1", "replace")
+    before = text[max(0, last - AROUND) : last].rjust(AROUND, "\0").encode("latin-1", "replace")
+    after = text[end : end + AROUND].ljust(AROUND, "\0").encode("latin-1", "replace")
+    return before.translate(OUTSIDE) + text[start:end].encode("ascii") + after.translate(OUTSIDE)
 
 
 @dataclass
@@ -89,15 +92,27 @@ class Network:
         highest = np.maximum(np.take_along_axis(response, place[:, None], 1)[:, 0], 0)
         return patches, place, highest, highest @ self.out + self.bias
 
-    def score(self, windows: list[bytes]) -> np.ndarray:
-        """Chance of being a secret, for each window."""
-        found = [np.zeros(0)]
-        for at in range(0, len(windows), 512):
-            read = np.frombuffer(b"".join(windows[at : at + 512]), np.uint8).reshape(-1, LENGTH)
-            found.append(1 / (1 + np.exp(-np.clip(self._forward(read)[-1], -500, 500))))
-        return np.concatenate(found)
-
-    def fit(self, read: np.ndarray, secret: np.ndarray, epochs: int = 12, rate: float = 0.01) -> None:
+    def judge(self, found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The highest output over all windows of each candidate with its surroundings, and that window."""
+        if not found:
+            return np.zeros(0), np.zeros((0, LENGTH), np.uint8)
+        sizes = np.array([len(one) for one in found])
+        windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(b"".join(found), np.uint8), LENGTH)
+        counts = 1 - (LENGTH - sizes) // STEP
+        first = np.cumsum(counts) - counts
+        owner = np.repeat(np.arange(len(found)), counts)
+        # The last window ends where the text does.
+        at = np.minimum(STEP * (np.arange(len(owner)) - first[owner]), sizes[owner] - LENGTH)
+        at += (np.cumsum(sizes) - sizes)[owner]
+        totals = np.concatenate([self._forward(windows[at[i : i + 512]])[-1] for i in range(0, len(at), 512)])
+        best = np.lexsort((totals, owner))[first + counts - 1]
+        return totals[best], windows[at[best]]
+
+    def score(self, found: list[bytes]) -> np.ndarray:
+        """Chance of being a secret, for each candidate with its surroundings."""
+        return chance(self.judge(found)[0])
+
+    def fit(self, read: np.ndarray, secret: np.ndarray, epochs: int = 4, rate: float = 0.01) -> None:
         """Stochastic gradient descent with Adam on the log loss, both classes weighing the same."""
         rng = np.random.default_rng(6)
         weight = np.where(secret, 0.5 / max(secret.mean(), 1e-9), 0.5 / max(1 - secret.mean(), 1e-9))
@@ -130,42 +145,63 @@ class Network:
                     setattr(self, name, getattr(self, name) - change)
 
 
-def train(findings: DataFrame, recall: float = 0.95, max_findings: int = 6_000) -> Network:
-    """A network for ``findings`` (``window`` binary, ``secret`` boolean).
+def chance(totals: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(totals, -500, 500)))
+
+
+def train(findings: DataFrame, recall: float = 0.95, max_findings: int = 6_000, rounds: int = 4) -> Network:
+    """A network for ``findings`` (``read`` binary, ``secret`` boolean).
 
     Learns from at most ``max_findings`` different rows of either class, chosen by
-    hash.  A fifth of them is held back: on it, scores are calibrated by a
-    logistic fit, and the threshold is the highest that recalls the share
-    ``recall`` of its secrets, but 0.5 at least.  Without findings of both classes
-    the network accepts nothing.
+    hash.  In each of ``rounds`` rounds every candidate is read whole and shows the
+    window that the network so far finds most like a secret.  A fifth of the rows
+    is held back: on it, scores are calibrated by a logistic fit, and the threshold
+    is the highest that recalls the share ``recall`` of its secrets, but 0.5 at
+    least.  Without findings of both classes the network accepts nothing.
     """
     findings = checkpoint(findings.distinct())
-    rows = [
-        row
-        for secret in (True, False)
-        for row in sample_by_hash(findings.where(F.col("secret") == secret), "window", max_findings).collect()
-    ]
+    secrets, others = (sample_by_hash(findings.where(F.col("secret") == one), "read", max_findings) for one in (True, False))
+    chosen = checkpoint(secrets.union(others).withColumn("held", F.crc32("read") % 5 == 0))
     network = Network.initial()
-    secret = np.array([row.secret for row in rows], bool)
-    if min(secret.sum(), (~secret).sum()) < 10:
-        return network
-    read = np.frombuffer(b"".join(bytes(row.window) for row in rows), np.uint8).reshape(-1, LENGTH)
-    held = np.arange(len(rows)) % 5 == 0
-    network.fit(read[~held], secret[~held])
-    calibrate(network, network._forward(read[held])[-1], secret[held])
-    scores = network.score([window.tobytes() for window in read[held & secret]])
+    for _ in range(rounds):
+        _, read, secret, held = judged(chosen, network)
+        if min(secret.sum(), (~secret).sum()) < 10:
+            return network
+        network.fit(read[~held], secret[~held])
+    totals, _, secret, held = judged(chosen, network)
+    slope, shift = calibrate(network, totals[held], secret[held])
+    scores = chance(slope * totals[held & secret] + shift)
     network.threshold = max(0.5, float(np.quantile(scores, 1 - recall, method="lower")))
     return network
 
 
-def calibrate(network: Network, totals: np.ndarray, secret: np.ndarray) -> None:
-    """Rescales the network's output so that its chances fit the held-back findings (Platt's method)."""
+def judged(findings: DataFrame, network: Network) -> tuple[np.ndarray, ...]:
+    """Highest output and its window for all ``findings``, with ``secret`` and ``held``; no more of them leaves the tasks."""
+
+    def judge(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in parts:
+            totals, windows = network.judge(batch["read"].to_pylist())
+            shown = pa.array([window.tobytes() for window in windows], pa.binary())
+            yield pa.record_batch({"total": totals, "shown": shown, "secret": batch["secret"], "held": batch["held"]})
+
+    found = findings.mapInArrow(judge, "total double, shown binary, secret boolean, held boolean").orderBy("shown", "secret", "held", "total").toArrow()
+    shown = np.frombuffer(b"".join(found["shown"].to_pylist()), np.uint8).reshape(-1, LENGTH)
+    secret, held = (np.array(found[name].to_pylist(), bool) for name in ("secret", "held"))
+    return found["total"].to_numpy(), shown, secret, held
+
+
+def calibrate(network: Network, totals: np.ndarray, secret: np.ndarray) -> tuple[float, float]:
+    """Rescales the network's output so that its chances fit the held-back findings (Platt's method).
+
+    Returns the slope and shift applied.
+    """
     slope, shift = 1.0, 0.0
     target = np.where(secret, (secret.sum() + 1) / (secret.sum() + 2), 1 / ((~secret).sum() + 2))
     for _ in range(2_000):
         error = 1 / (1 + np.exp(-np.clip(slope * totals + shift, -500, 500))) - target
         slope, shift = max(1e-3, slope - 0.05 * (error * totals).mean()), shift - 0.05 * error.mean()
     network.out, network.bias = slope * network.out, slope * network.bias + shift
+    return slope, shift
 
 
 def hinted(texts: pa.Array) -> Iterator[tuple[int, str]]:
@@ -176,7 +212,7 @@ def hinted(texts: pa.Array) -> Iterator[tuple[int, str]]:
 
 
 def labelled_by_patterns(documents: DataFrame) -> DataFrame:
-    """All candidates as ``window`` and ``secret``: whether a fixed pattern finds them too.
+    """All candidates with their surroundings as ``read``, and ``secret``: whether a fixed pattern finds them too.
 
     Those that one finds are given again without the words that announce them,
     so that the network also learns secrets that nothing announces.
@@ -184,16 +220,18 @@ def labelled_by_patterns(documents: DataFrame) -> DataFrame:
 
     def label(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts:
-            windows, secret = [], []
+            read, secret = [], []
             for _, text in hinted(batch["text"]):
                 spans = pattern_spans(text)
                 for start, end in candidates(text):
-                    around = [a for _, a, b in spans if a < end and start < b]
-                    windows += [window(text, start, end), *(window(text, start, end, min(a, start)) for a in around)]
-                    secret += [bool(around)] * (1 + len(around))
-            yield pa.record_batch({"window": pa.array(windows, pa.binary()), "secret": pa.array(secret, pa.bool_())})
+                    found = [a for _, a, b in spans if a < end and start < b]
+                    read.append(surroundings(text, start, end))
+                    if found:
+                        read.append(surroundings(text, start, end, min(start, *found)))
+                    secret += [bool(found)] * (2 if found else 1)
+            yield pa.record_batch({"read": pa.array(read, pa.binary()), "secret": pa.array(secret, pa.bool_())})
 
-    return documents.select("text").mapInArrow(label, "window binary, secret boolean")
+    return documents.select("text").mapInArrow(label, "read binary, secret boolean")
 
 
 def find_secrets(documents: DataFrame, network: Network) -> DataFrame:
@@ -208,14 +246,14 @@ def find_secrets(documents: DataFrame, network: Network) -> DataFrame:
     @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")
     def spans(texts: pa.Array) -> pa.Array:
         found: list[list[Span]] = [[] for _ in texts]
-        places, windows = [], []
+        places, read = [], []
         for row, text in hinted(texts):
             found[row] = pattern_spans(text)
             for start, end in candidates(text):
                 if not any(a < end and start < b for _, a, b in found[row]):
                     places.append((row, start, end))
-                    windows.append(window(text, start, end))
-        for (row, start, end), score in zip(places, network.score(windows)):
+                    read.append(surroundings(text, start, end))
+        for (row, start, end), score in zip(places, network.score(read)):
             if score >= network.threshold:
                 found[row].append(("model", start, end))
         ordered = [sorted(row, key=lambda span: (span[1], KINDS.index(span[0]))) for row in found]

@@ -58,6 +58,26 @@ def test_network_finds_unannounced_secrets(spark):
     assert {span.kind for row in found for span in row.spans} == {"model"}
 
 
+def test_network_reads_candidates_to_their_end(spark):
+    rng = random.Random(2)
+    folders = ["com", "services", "archive", "reports", "public", "images"]
+
+    def path(parts: int) -> str:
+        return "/".join([*rng.choices(folders, k=parts), f"T{rng.randint(10**7, 10**8)}", ""])
+
+    rows = []
+    for i in range(1200):
+        last = made_up(rng, "0123456789abcdef", 31) if i % 2 else rng.choice(folders)
+        rows.append((i, f"see {path(rng.randint(0, 12))}{last} for more"))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    network = train(labelled_by_patterns(df))
+    # Random letters of both cases are no finding of any pattern.
+    new = [(i, f"see {path(12)}{made_up(rng, '0123456789abcdefABCDEF', 31) if i % 2 else rng.choice(folders)} for more") for i in range(200)]
+    found = find_secrets(spark.createDataFrame(new, "doc_id long, text string"), network).collect()
+    right = np.mean([(len(row.spans) == 1) == (row.doc_id % 2 == 1) for row in found])
+    assert right > 0.9
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "x"), (1, "", "x"), (None, "token=abcdef", "x"), (2, "é token=abcdef " * 3000, "x")]
     df = spark.createDataFrame(rows, "doc_id long, text string, spans string")
