@@ -74,6 +74,9 @@ class Network:
     out: np.ndarray
     bias: float
     threshold: float = 2.0
+    #: Shares of the held-back secrets and of the other held-back candidates that reach the threshold.
+    recall: float = 0.0
+    false_alarms: float = 0.0
 
     WIDTH = 5
 
@@ -156,8 +159,9 @@ def train(findings: DataFrame, recall: float = 0.95, max_findings: int = 6_000,
     hash.  In each of ``rounds`` rounds every candidate is read whole and shows the
     window that the network so far finds most like a secret.  A fifth of the rows
     is held back: on it, scores are calibrated by a logistic fit, and the threshold
-    is the highest that recalls the share ``recall`` of its secrets, but 0.5 at
-    least.  Without findings of both classes the network accepts nothing.
+    is the highest that recalls the share ``recall`` of its secrets, however low;
+    the network's ``false_alarms`` tell what that costs.  Without findings of both
+    classes, held back and not, the network accepts nothing.
     """
     findings = checkpoint(findings.distinct())
     secrets, others = (sample_by_hash(findings.where(F.col("secret") == one), "read", max_findings) for one in (True, False))
@@ -169,9 +173,12 @@ def train(findings: DataFrame, recall: float = 0.95, max_findings: int = 6_000,
             return network
         network.fit(read[~held], secret[~held])
     totals, _, secret, held = judged(chosen, network)
-    slope, shift = calibrate(network, totals[held], secret[held])
-    scores = chance(slope * totals[held & secret] + shift)
-    network.threshold = max(0.5, float(np.quantile(scores, 1 - recall, method="lower")))
+    totals, secret = totals[held], secret[held]
+    if secret.any() and not secret.all():
+        scores = calibrate(network, totals, secret)
+        network.threshold = float(np.quantile(scores[secret], 1 - recall, method="lower"))
+        accepted = scores >= network.threshold
+        network.recall, network.false_alarms = float(accepted[secret].mean()), float(accepted[~secret].mean())
     return network
 
 
@@ -190,10 +197,10 @@ def judged(findings: DataFrame, network: Network) -> tuple[np.ndarray, ...]:
     return found["total"].to_numpy(), shown, secret, held
 
 
-def calibrate(network: Network, totals: np.ndarray, secret: np.ndarray) -> tuple[float, float]:
+def calibrate(network: Network, totals: np.ndarray, secret: np.ndarray) -> np.ndarray:
     """Rescales the network's output so that its chances fit the held-back findings (Platt's method).
 
-    Returns the slope and shift applied.
+    Returns these chances.
     """
     slope, shift = 1.0, 0.0
     target = np.where(secret, (secret.sum() + 1) / (secret.sum() + 2), 1 / ((~secret).sum() + 2))
@@ -201,7 +208,7 @@ def calibrate(network: Network, totals: np.ndarray, secret: np.ndarray) -> tuple
         error = 1 / (1 + np.exp(-np.clip(slope * totals + shift, -500, 500))) - target
         slope, shift = max(1e-3, slope - 0.05 * (error * totals).mean()), shift - 0.05 * error.mean()
     network.out, network.bias = slope * network.out, slope * network.bias + shift
-    return slope, shift
+    return chance(slope * totals + shift)
 
 
 def hinted(texts: pa.Array) -> Iterator[tuple[int, str]]:

@@ -8,7 +8,7 @@ import string
 import numpy as np
 import pytest
 
-from nearfolk.llm.secrets import candidates, find_secrets, labelled_by_patterns, pattern_spans, train
+from nearfolk.llm.secrets import candidates, find_secrets, labelled_by_patterns, pattern_spans, surroundings, train
 
 # All credentials here are random characters made up for the test.
 
@@ -78,6 +78,16 @@ def test_network_reads_candidates_to_their_end(spark):
     assert right > 0.9
 
 
+def test_rare_doubtful_secrets_are_recalled(spark):
+    rng = random.Random(3)
+    # Nothing tells these secrets from the others, so that the chance of each is low.
+    texts = [f"we keep {made_up(rng)} here, with all that belongs to it" for _ in range(1500)]
+    found = [(surroundings(text, *candidates(text)[0]), i % 10 == 0) for i, text in enumerate(texts)]
+    network = train(spark.createDataFrame(found, "read binary, secret boolean"))
+    scores = network.score([read for read, secret in found if secret])
+    assert np.mean(scores >= network.threshold) > 0.9
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "x"), (1, "", "x"), (None, "token=abcdef", "x"), (2, "é token=abcdef " * 3000, "x")]
     df = spark.createDataFrame(rows, "doc_id long, text string, spans string")
