@@ -15,31 +15,43 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 #: Only sentences with one of these are looked at.
-TELLING = "(?i)licen[cs]e|copyright|permission|warrant|redistribut|liab|public domain|all rights reserved|endorse|spdx"
-#: Known sentences in normal form; ``<version>`` and ``<name>`` stand for what a licence or author fills in.
-VERSION = r"(?:version |v)?(?P<version>\d+(?:\.\d+)*)"
+TELLING = (
+    "(?i)licen[cs]e|copyright|permission|warrant|redistribut|liab|public domain|all rights reserved|endorse|spdx"
+    r"|\b[al]?gpl|\bmpl|\bcc.?(?:by|zero|0)|creative commons|under (?:the )?(?:apache|mit\b)"
+)
+#: What announces a licence; ``and`` and ``or`` do so right after another one only.
+GIVEN = r"\b(?:(?:licensed|released|available|distributed) under|and|or) (?:the terms of )?(?:either )?(?:the |a )?"
+UNDER = r"\b(?:under|subject to|and|or) (?:the terms (?:and conditions )?of )?(?:either )?(?:version (?P<version_>\d+(?:\.\d+)*) of )?(?:the )?"
+#: Known sentences, or parts of them, in normal form; ``<version>`` and ``<name>`` stand for what a licence or author
+#: fills in.  A version can stand in several places, told apart by underscores.
+NUMBER = r"(?P<version>\d+(?:\.\d+)*)"
+VERSION = rf"(?: ?(?:version |v ?)?{NUMBER})?"
+PUBLISHED = (
+    r"(?: as published by the free software foundation(?: inc)?)?"
+    r"(?: (?:version |v ?)(?P<version__>\d+(?:\.\d+)*)(?: of the license)?)?"
+)
 SENTENCES = {
-    "spdx": r"spdx license identifier (?P<name>[a-z0-9.+ -]+)",
-    "cc": rf"(?:.* )?(?:licensed|released|available|distributed) under (?:the |a )?(?:cc|creative commons) (?P<name>by(?: nc)?(?: sa| nd)?|zero|0)(?: {VERSION})?(?: .*)?",
-    "apache": rf"(?:.* )?(?:licensed|released|available|distributed) under the apache license(?: {VERSION})?(?: .*)?",
-    "mit": r"(?:.* )?(?:licensed|released|available|distributed) under the (?:terms of the )?mit license(?: .*)?",
-    "bsd": r"(?:.* )?(?:licensed|released|available|distributed) under the (?:(?P<name>2|3) clause )?bsd license(?: .*)?",
-    "mpl": rf"(?:.* )?subject to the terms of the mozilla public license(?: {VERSION})?(?: .*)?",
-    "lgpl": rf"(?:.* )?under (?:the terms of )?the gnu (?:lesser|library) general public license(?: {VERSION})?(?: .*)?",
-    "agpl": rf"(?:.* )?under (?:the terms of )?the gnu affero general public license(?: {VERSION})?(?: .*)?",
-    "gpl": rf"(?:.* )?under (?:the terms of )?the gnu general public license(?: as published by the free software foundation)?(?: {VERSION})?(?: .*)?",
-    "or_later": r"(?:.* )?(?:either version .* of the license or )?at your option any later version(?: .*)?",
-    "permission": r"permission is hereby granted free of charge to any person obtaining a copy(?: .*)?",
-    "notice": r"the above copyright notice and this permission notice shall be included in all copies(?: .*)?",
-    "as_is": r"(?:the|this) software is provided (?:by .* )?as is(?: .*)?",
-    "redistribution": r"redistribution and use in source and binary forms with or without modification are permitted(?: .*)?",
-    "retain": r"redistributions of source code must retain the above copyright notice(?: .*)?",
-    "reproduce": r"redistributions in binary form must reproduce the above copyright notice(?: .*)?",
-    "endorse": r"neither the name .* may be used to endorse or promote products(?: .*)?",
-    "isc": r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted(?: .*)?",
-    "unlicense": r"this is free and unencumbered software released into the public domain",
-    "rights": r"(?:.* )?all rights reserved",
-    "copyright": r"(?:.* )?copyright (?:c )?(?:\d{4}.*|by .*)",
+    "spdx": r"^spdx license identifier (?P<name>[a-z0-9.+ -]+)$",
+    "cc": rf"{GIVEN}(?:cc|creative commons) ?(?P<name>by(?: nc)?(?: sa| nd)?|zero|0)\b{VERSION}",
+    "apache": rf"{GIVEN}apache (?:license{VERSION}|(?:version |v ?)?(?P<version_>\d+(?:\.\d+)*)(?: license)?)",
+    "mit": rf"{GIVEN}mit(?: license\b|(?= and\b| or\b|$))",
+    "bsd": rf"{GIVEN}(?:(?P<name>2|3) clause )?bsd license\b",
+    "mpl": rf"{UNDER}(?:mozilla public license|mpl){VERSION}",
+    "lgpl": rf"{UNDER}(?:gnu (?:lesser|library) (?:general public license|gpl)|(?:gnu )?lgpl)(?: lgpl)?{VERSION}{PUBLISHED}",
+    "agpl": rf"{UNDER}(?:gnu affero (?:general public license|gpl)|(?:gnu )?agpl)(?: agpl)?{VERSION}{PUBLISHED}",
+    "gpl": rf"{UNDER}(?:gnu general public license|(?:gnu )?gpl)(?: gpl)?{VERSION}{PUBLISHED}",
+    "or_later": rf"(?:\beither version {NUMBER} (?:of the license )?or )?\bat your option any later version\b|\bor (?:at your option )?(?:any )?later\b(?: version)?(?: the [al]?gpl\b)?|\+",
+    "permission": r"\bpermission is hereby granted free of charge to any person obtaining a copy\b",
+    "notice": r"\bthe above copyright notice and this permission notice shall be included in all copies\b",
+    "as_is": r"^(?:the|this) software is provided (?:by .* )?as is\b",
+    "redistribution": r"\bredistribution and use in source and binary forms with or without modification are permitted\b",
+    "retain": r"\bredistributions of source code must retain the above copyright notice\b",
+    "reproduce": r"\bredistributions in binary form must reproduce the above copyright notice\b",
+    "endorse": r"^neither the name .* may be used to endorse or promote products\b",
+    "isc": r"\bpermission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted\b",
+    "unlicense": r"\bthis is free and unencumbered software released into the public domain\b",
+    "rights": r"\ball rights reserved$",
+    "copyright": r"\bcopyright (?:c )?(?:\d{4}|by )",
 }
 #: A rule names a licence where its sentences follow one another, others between them allowed; longer rules come first.
 RULES = [
@@ -66,7 +78,11 @@ RULES = [
 #: Sentences that may stand between those of one rule.
 BETWEEN = 3
 KNOWN = {name: re.compile(pattern) for name, pattern in SENTENCES.items()}
-SENTENCE = re.compile(r"(?:[^.!?;\n]|[.!?;](?!\s|$)|\n(?![ \t]*\n))+", re.DOTALL)
+#: Neither the dot of "v. 2" nor a semicolon before the version ends a sentence, comment signs between them or not.
+SENTENCE = re.compile(
+    r"(?:[^.!?;\n]|[.!?;](?!\s|$)|\n(?![ \t]*\n)"
+    r"|(?i:(?<=\bv)\.(?=[\s#*/]+\d)|;(?=[\s#*/]+(?:either[\s#*/]+)?version[\s#*/]+\d)))+"
+)
 FOUND = "doc_id long, licences array<struct<licence: string, start: int, end: int>>, sentences array<string>"
 
 
@@ -77,15 +93,18 @@ def normalise(sentence: str) -> str:
 
 
 def known_sentences(text: str) -> Iterator[tuple[str, dict, int, int]]:
-    """Identifier of each known licence sentence, what it fills in, and its place in ``text``."""
+    """Identifier of each known licence sentence or part of one, what it fills in, and the sentence's place in ``text``."""
     for found in SENTENCE.finditer(text):
         if not re.search(TELLING, found[0]):
             continue
         sentence = normalise(found[0])
-        for name, pattern in KNOWN.items():
-            if match := pattern.fullmatch(sentence):
-                yield name, match.groupdict(), *found.span()
-                break
+        matches = [(match.start(), at, name, match) for at, (name, pattern) in enumerate(KNOWN.items()) for match in pattern.finditer(sentence)]
+        end = -2
+        for start, _, name, match in sorted(matches, key=lambda one: one[:2]):
+            joined = match[0].startswith(("and ", "or ", "+"))
+            if start >= end and (not joined or start <= end + 1):
+                yield name, {key.rstrip("_"): value for key, value in match.groupdict().items() if value}, *found.span()
+                end = match.end()
 
 
 def name_licence(template: str, filled: dict) -> str:
@@ -101,7 +120,8 @@ def match_rules(sentences: list[tuple[str, dict, int, int]]) -> list[tuple[str,
         for template, rule in RULES if free[first] else []:
             used: list[int] = []
             for at in range(first, len(sentences)):
-                if len(used) == len(rule) or used and at - used[-1] > BETWEEN + 1:
+                # "Or later" speaks of the licence right before it.
+                if len(used) == len(rule) or used and at - used[-1] > (1 if rule[len(used)] == "or_later" else BETWEEN + 1):
                     break
                 if free[at] and sentences[at][0] == rule[len(used)]:
                     used.append(at)
