@@ -138,9 +138,9 @@ def _by_size(parts: Iterator[pa.RecordBatch], size: int = 10 << 20) -> Iterator[
 def train(documents: DataFrame, states: int = 8, rounds: int = 8, frequent_words: int = 100_000) -> LanguageModel:
     """Learns word counts and latent states from the ``text`` of all ``documents``.
 
-    Each of ``rounds`` rounds reads another part of the texts, and a last one all
-    of them.  A-Z count as a-z; words end at ASCII white space and are told
-    apart by 64-bit hashes; null and empty texts hold only their end.
+    Each of ``rounds`` rounds, and a last one, reads all of the texts.  A-Z count
+    as a-z; words end at ASCII white space and are told apart by 64-bit hashes;
+    null and empty texts hold only their end.
     """
 
     def count_words(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +153,7 @@ def train(documents: DataFrame, states: int = 8, rounds: int = 8, frequent_words
         for batch in _by_size(parts):
             _, symbols, first = read_words(_bytes(batch["text"]), hashes=False)
             texts = np.split(symbols.astype("<u2"), first[1:-1])
-            yield pa.record_batch({"part": np.arange(len(batch)) % rounds, "symbols": pa.array([one.tobytes() for one in texts], pa.binary())})
+            yield pa.record_batch({"symbols": pa.array([one.tobytes() for one in texts], pa.binary())})
 
     texts = documents.select("text")
     vocabulary = texts.mapInArrow(count_words, "word long, symbol int, count long").groupBy("word")
@@ -173,10 +173,9 @@ def train(documents: DataFrame, states: int = 8, rounds: int = 8, frequent_words
 
     shares = weights / weights.sum()
     chain = Chain.initial(shares, states)
-    sequences = checkpoint(texts.mapInArrow(read_symbols, "part long, symbols binary"))
-    for part in [*range(rounds), None]:
-        read = sequences if part is None else sequences.where(F.col("part") == part)
-        chain = Chain.from_counts(_expected_counts(read, chain), shares)
+    sequences = checkpoint(texts.mapInArrow(read_symbols, "symbols binary"))
+    for _ in range(rounds + 1):
+        chain = Chain.from_counts(_expected_counts(sequences, chain), shares)
     return LanguageModel(vocabulary, int(occurrences.sum()), words, weights, word[order], frequent["count"].to_numpy()[order], chain)
 
 

@@ -68,3 +68,13 @@ def test_base_score_and_held_out_chance(spark):
     assert score_texts(df.limit(0), model).count() == 0
     empty = train(df.limit(0))
     assert score_texts(df.limit(3), empty).count() == 3
+
+
+def test_states_differ_when_tasks_read_few_texts(spark):
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices([f"{'ab'[i % 2]}{n}" for n in range(40)], k=200)) for i in range(24)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(24)
+    model = train(df, states=2)
+    assert np.ptp(model.chain.emits, axis=0).max() > 0.01
+    rows = score_texts(df, model).collect()
+    assert sum(row.score for row in rows) > 0.95 * sum(row.base_score for row in rows)
