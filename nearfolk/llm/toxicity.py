@@ -38,13 +38,43 @@ IDENTITY_TERMS = [
     "immigrants refugees citizens",
     "old young",
     "disabled blind deaf",
+    # German
+    "mann frau",
+    "männer frauen",
+    "junge mädchen",
+    "schwule lesben heterosexuelle bisexuelle",
+    "christ jude",
+    "muslime christen juden buddhisten atheisten",
+    "einwanderer flüchtlinge staatsbürger",
+    "behinderte blinde gehörlose",
+    # French
+    "homme femme",
+    "hommes femmes",
+    "garçon fille",
+    "garçons filles",
+    "homosexuels lesbiennes hétérosexuels bisexuels",
+    "musulman chrétien juif bouddhiste athée",
+    "musulmans chrétiens juifs bouddhistes athées",
+    "immigrés réfugiés citoyens",
+    "handicapés aveugles sourds",
+    # Spanish
+    "hombre mujer",
+    "hombres mujeres",
+    "niño niña",
+    "niños niñas",
+    "homosexuales lesbianas heterosexuales bisexuales",
+    "musulmán cristiano judío budista ateo",
+    "musulmanes cristianos judíos budistas ateos",
+    "inmigrantes refugiados ciudadanos",
+    "discapacitados ciegos sordos",
 ]
 SWAPS = {
     term.encode(): line.split()[(i + 1) % len(line.split())].encode()
     for line in IDENTITY_TERMS
     for i, term in enumerate(line.split())
 }
-MENTIONS = re.compile(rb"\b(" + b"|".join(SWAPS) + rb")\b", re.IGNORECASE)
+#: Bytes from 0x80 on belong to letters with accents.
+MENTIONS = re.compile(rb"(?<![\w\x80-\xff])(" + b"|".join(SWAPS) + rb")(?![\w\x80-\xff])", re.IGNORECASE)
 #: Besides whole words, their first bytes up to these lengths are features.
 STEMS = (None, 4, 6, 8)
 

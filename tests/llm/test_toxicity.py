@@ -48,6 +48,11 @@ def test_swaps_whole_terms():
     assert swap_identities(b"She met the women, then heated Men") == b"they met the men, then heated women"
 
 
+def test_swaps_terms_of_four_languages():
+    text = "Frauen und Juden; les femmes, un athée; las mujeres, una niña; Männer"
+    assert swap_identities(text.encode()).decode() == "männer und buddhisten; les hommes, un musulman; las hombres, una niño; frauen"
+
+
 def test_features_are_distinct_per_text():
     row, hashed = features([b"one ONE one", b"", b"one onerous"])
     assert row.tolist() == [0] * 4 + [2] * 8
