@@ -151,13 +151,13 @@ def pack_documents(
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
         words = _tokenizer(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-        end = np.array([end_id], "<u4").tobytes()
         names, ids, size = [], [], 0
         for batch in batches:
-            for name, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            texts = [text or "" for text in batch["text"].to_pylist()]
+            for name, found in zip(batch["doc_id"].to_pylist(), words.encode(texts)):
                 names.append(name)
-                ids.append(words.encode(text.as_py() or "") + end)
-                size += len(ids[-1]) // 4
+                ids.append(np.append(found, np.uint32(end_id)).astype("<u4").tobytes())
+                size += len(found) + 1
                 if size >= block_tokens:
                     yield names, ids
                     names, ids, size = [], [], 0

@@ -59,9 +59,13 @@ def test_least_squares_is_optimal():
 def test_ids_equal_the_tokenizer(spark):
     texts = [row.text or "" for row in read_table(spark, data_dir("odd"), "documents").limit(300).collect()]
     texts += ["", " ", "a  b", "a \n b", " lead", "trail ", "x\n\n  y", "it's <|endoftext|> not", " a  b", "é \U0001f600"]
-    words, plain = WordTokenizer(PATH, cache_words=2000), Tokenizer.from_file(PATH)
-    for text in texts:
-        assert np.frombuffer(words.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    texts += ["ΑΣ ΟΔΟΣ x", "e\u0301 y", "one two\n", "\0 \0 a b", "x² ½ Ⅷ 12 _a_ don'T 'S", "日本 語", "a b\x1c c\x85 e"]
+    texts += ["a" * 6000, " " * 1_200_000, "x y  z"]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+        plain = Tokenizer.from_file(path)
+        for text, ids in zip(texts, WordTokenizer(path).encode(texts, block=5000), strict=True):
+            assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
 def test_odd_rows(spark):
