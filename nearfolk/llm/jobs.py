@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearfolk.llm import decontamination, language_model, licences, lines, packing, quality, secrets, simhash, toxicity
+from nearfolk.llm import (
+    configurations,
+    decontamination,
+    language_model,
+    licences,
+    lines,
+    packing,
+    quality,
+    secrets,
+    simhash,
+    toxicity,
+)
 from nearfolk.sources.tables import read_table
 
 
@@ -71,6 +82,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def whole_document_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents in as few sequences of 4,096 tokens as can be found, with a checksum of each piece's ids."""
+    return configurations.pack_whole_documents(documents(spark, folder)).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
+
+
 def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 chance of every document under a model that learns from nine tenths of them."""
     docs = documents(spark, folder)
