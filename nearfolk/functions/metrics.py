@@ -14,16 +14,25 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
 class Metric:
-    """A named distance: an aggregate expression of two rating columns."""
+    """A named distance: an aggregate expression of two rating columns.
+
+    Where it is a sum over items, ``term`` gives an item's share from two numpy
+    arrays of ratings and ``finish`` turns sums into distances; neighbours are
+    then searched by blocks.  ``least`` is the smallest distance there can be.
+    """
 
     name: str
     distance: Callable[[Column, Column], Column]
+    term: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
+    finish: Callable[[np.ndarray], np.ndarray] = np.asarray
+    least: float | None = None
 
 
 def _cosine(a: Column, b: Column) -> Column:
@@ -36,9 +45,11 @@ def _correlation(a: Column, b: Column) -> Column:
 
 
 # Not divided by the number of co-rated items.
-EUCLIDEAN = Metric("euclidean", lambda a, b: F.sqrt(F.sum((a - b) * (a - b))))
+EUCLIDEAN = Metric(
+    "euclidean", lambda a, b: F.sqrt(F.sum((a - b) * (a - b))), lambda a, b: (a - b) ** 2, np.sqrt, least=0.0
+)
 # City-block distance.
-MANHATTAN = Metric("manhattan", lambda a, b: F.sum(F.abs(a - b)))
+MANHATTAN = Metric("manhattan", lambda a, b: F.sum(F.abs(a - b)), lambda a, b: np.abs(a - b), least=0.0)
 # Greatest difference on a single item.
 LARGEST = Metric("largest", lambda a, b: F.max(F.abs(a - b)))
 # One less the cosine of the angle between the ratings.

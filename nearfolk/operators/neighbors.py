@@ -1,33 +1,26 @@
 """Nearest-neighbour selection.
 
-Every variant is a per-user top-k over a pair table: a ``row_number`` window
-filtered by a literal, which Spark plans as a ``WindowGroupLimit`` that
-already trims each partition before the shuffle by user.  Distances equal to
-``TIE_DECIMALS`` places tie and ties go to the lower neighbour id.
+Distances that are sums over items are searched by blocks of users (see
+:mod:`nearfolk.operators.blocks`); any other aggregate takes a table of all
+pairs that share an item.  Distances equal to ``TIE_DECIMALS`` places tie and
+ties go to the lower neighbour id.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearfolk.config import checkpoint
-from nearfolk.functions.columns import tie_key
-from nearfolk.functions.metrics import EUCLIDEAN, Metric
+from nearfolk.functions.metrics import EUCLIDEAN, Metric, resolve
+from nearfolk.operators.blocks import STRANGER_DISTANCE, nearest_by_blocks, top_k_neighbors
 from nearfolk.operators.similarity import user_distances
 from nearfolk.operators.skew import DEFAULT_MAX_ROWS_PER_SPLIT
-from nearfolk.operators.strangers import first_strangers, stranger_pairs
+from nearfolk.operators.strangers import stranger_pairs
 
 DEFAULT_K = 10
 
 
-def top_k_neighbors(pairs: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    """The ``k`` smallest distances per user, ranked 1..k, with ``n_neighbors`` = rows kept."""
-    w = Window.partitionBy("user_id").orderBy(tie_key("distance"), F.col("neighbor_id"))
-    ranked = pairs.where(F.col("distance").isNotNull()).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked
-
-
 def knn(
     cells: DataFrame,
     k: int = DEFAULT_K,
@@ -45,8 +38,12 @@ def knn(
     and with ``among`` as well only among those users.  Users without any
     co-rater give no rows.
     """
-    pairs = user_distances(cells, metric, targets, include_self, max_raters_per_split, among)
-    return top_k_neighbors(pairs, k).select("user_id", "rank", "neighbor_id", "distance", "n_common")
+    metric = resolve(metric)
+    if metric.term:
+        nearest = nearest_by_blocks(cells, k, metric, include_self, targets=targets, among=among)
+    else:
+        nearest = top_k_neighbors(user_distances(cells, metric, targets, include_self, max_raters_per_split, among), k)
+    return nearest.select("user_id", "rank", "neighbor_id", "distance", "n_common")
 
 
 def knn_no_overlap_first(
@@ -58,28 +55,19 @@ def knn_no_overlap_first(
 ) -> DataFrame:
     """``k`` smallest distances where users sharing nothing count as distance -1.
 
-    Strangers therefore rank first, lowest id first, and a user with ``k`` of
-    them needs no distances.  They are looked for among the lowest ids first;
-    only users still short of ``k`` are compared with everybody.  With
-    ``include_self`` the user itself competes: at distance 0 when it has a
-    positive cell, else as a stranger at -1.
+    Strangers therefore rank first, lowest id first, and the search for a user
+    ends with the ``k``-th of them.  With ``include_self`` the user itself
+    competes: at distance 0 when it has a positive cell, else as a stranger at -1.
     """
-    first = checkpoint(first_strangers(cells, not include_self, k))
-    settled = first.where(F.size("neighbor_ids") == k).select("user_id", F.posexplode("neighbor_ids").alias("at", "neighbor_id"))
-    settled = settled.select(
-        "user_id", (F.col("at") + 1).cast("int").alias("rank"), "neighbor_id", F.lit(-1.0).alias("distance")
-    )
-    # Everyone else may need later strangers and distances, from one pair table.
-    short = first.where(F.size("neighbor_ids") < k).select("user_id")
-    pairs = checkpoint(user_distances(cells, metric, short, max_raters_per_split=max_raters_per_split))
-    users = cells.select("user_id").distinct()
-    overlap = pairs.select("user_id", "neighbor_id")
-    strangers = stranger_pairs(users, overlap, exclude_self=not include_self, k=k, targets=short)
-    marked = strangers.select("user_id", "neighbor_id", F.lit(0).cast("long").alias("n_common"), F.lit(-1.0).alias("distance"))
-    if not include_self:
-        pairs = pairs.where("user_id != neighbor_id")
-    ranked = top_k_neighbors(pairs.unionByName(marked), k)
-    return settled.unionByName(ranked.select("user_id", "rank", "neighbor_id", "distance"))
+    metric = resolve(metric)
+    nearest = nearest_by_blocks(cells, k, metric if metric.term else EUCLIDEAN, include_self, strangers=True)
+    if not metric.term:
+        strangers = checkpoint(nearest.where(F.col("distance") == STRANGER_DISTANCE).drop("rank"))
+        settled = strangers.groupBy("user_id").count().where(F.col("count") == k)
+        short = cells.select("user_id").distinct().join(settled, "user_id", "left_anti")
+        pairs = user_distances(cells, metric, short, include_self, max_raters_per_split)
+        nearest = top_k_neighbors(pairs.unionByName(strangers), k)
+    return nearest.select("user_id", "rank", "neighbor_id", "distance")
 
 
 def no_overlap_pairs(cells: DataFrame, max_raters_per_split: int | None = DEFAULT_MAX_ROWS_PER_SPLIT) -> DataFrame:

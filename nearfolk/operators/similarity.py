@@ -119,17 +119,6 @@ def user_distances(
     return out
 
 
-def overlapping_users(
-    cells: DataFrame, among: DataFrame, max_raters_per_split: int | None = DEFAULT_MAX_ROWS_PER_SPLIT
-) -> DataFrame:
-    """``(user_id, neighbor_id)`` for every user and each of those ``among`` lists who share a co-rated item."""
-    left, right = _sides(cells, None, among)
-    pairs = split_join(
-        left, right, "item_id", "user_id", "neighbor_id", max_raters_per_split, max_raters_per_split
-    )
-    return pairs.select("user_id", "neighbor_id").distinct()
-
-
 def overlap_counts(cells: DataFrame, max_raters_per_split: int | None = DEFAULT_MAX_ROWS_PER_SPLIT) -> DataFrame:
     """Co-rated item count of every ordered pair sharing one, self pairs included."""
     return user_distances(cells, max_raters_per_split=max_raters_per_split).select(

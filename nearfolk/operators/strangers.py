@@ -19,9 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearfolk.config import checkpoint
 from nearfolk.operators.indexing import dense_index
-from nearfolk.operators.similarity import overlapping_users
 
 
 def _gaps(users_idx: DataFrame, blocked: DataFrame, n_users: int) -> DataFrame:
@@ -107,21 +105,3 @@ def stranger_pairs(
         picked = _lowest_positions(users_idx if targets is None else targets, blocked, n_users, k, chunk)
     idx = users_idx.select(F.col("user_id").alias("neighbor_id"), "pos")
     return picked.join(idx, "pos").select("user_id", "neighbor_id")
-
-
-def first_strangers(cells: DataFrame, exclude_self: bool, k: int, first: int = DEFAULT_CHUNK) -> DataFrame:
-    """``(user_id, neighbor_ids)``: up to ``k`` strangers of every user among the ``first`` lowest ids.
-
-    Only the cells of those few users are joined with all others', so most users
-    of a table in which many pairs share nothing are settled cheaply.
-    """
-    users = cells.select("user_id").distinct()
-    lowest = checkpoint(users.orderBy("user_id").limit(first))
-    blocked = overlapping_users(cells, lowest)
-    if exclude_self:
-        blocked = blocked.unionByName(lowest.select("user_id", F.col("user_id").alias("neighbor_id")))
-    blocked = blocked.groupBy("user_id").agg(F.collect_set("neighbor_id").alias("blocked"))
-    # One row with at most ``first`` ids.
-    every = lowest.agg(F.sort_array(F.collect_list("user_id")).alias("ids")).scalar()
-    free = F.array_except(every, F.coalesce("blocked", F.array().cast("array<bigint>")))
-    return users.join(blocked, "user_id", "left").select("user_id", F.slice(free, 1, k).alias("neighbor_ids"))

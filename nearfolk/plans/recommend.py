@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from nearfolk.config import checkpoint
 from nearfolk.functions.metrics import EUCLIDEAN, Metric
 from nearfolk.operators.catalogue import titles_catalogue_order, titles_ranked
-from nearfolk.operators.neighbors import DEFAULT_K, knn, knn_no_overlap_first, top_k_neighbors
+from nearfolk.operators.neighbors import DEFAULT_K, knn, knn_no_overlap_first
 from nearfolk.operators.prepare import prepare_cells
 from nearfolk.operators.scoring import (
     DEFAULT_N,
@@ -35,7 +35,7 @@ from nearfolk.operators.scoring import (
     top_n_items,
     unseen_scores,
 )
-from nearfolk.operators.similarity import positive_cells, user_distances
+from nearfolk.operators.similarity import positive_cells
 from nearfolk.operators.skew import DEFAULT_MAX_ROWS_PER_SPLIT
 
 
@@ -163,16 +163,15 @@ def similar_items(cells: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame
     missing one counting as 0.  Output ``(item_id, rank, similar_item_id,
     similarity, n_common, title)``.
     """
-    by_item = positive_cells(cells).select(
-        F.col("item_id").alias("user_id"), F.col("user_id").alias("item_id"), "rating"
+    rated = positive_cells(cells)
+    length = rated.groupBy("item_id").agg(F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("length"))
+    # Items take the place of users, with ratings scaled to length 1.
+    by_item = checkpoint(
+        rated.join(length, "item_id").select(
+            F.col("item_id").alias("user_id"), F.col("user_id").alias("item_id"), (F.col("rating") / F.col("length")).alias("rating")
+        )
     )
-    product = Metric("product", lambda a, b: F.sum(a * b))
-    pairs = user_distances(by_item, product, include_self=False)
-    length = by_item.groupBy("user_id").agg(F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("length"))
-    other = length.select(F.col("user_id").alias("neighbor_id"), F.col("length").alias("other_length"))
-    cosine = F.col("distance") / (F.col("length") * F.col("other_length"))
-    pairs = pairs.join(length, "user_id").join(other, "neighbor_id").withColumn("distance", -cosine)
-    best = top_k_neighbors(pairs, k).select(
+    best = knn(by_item, k, Metric("product", lambda a, b: -F.sum(a * b), lambda a, b: -a * b)).select(
         F.col("user_id").alias("of_item"), "rank", F.col("neighbor_id").alias("item_id"), (-F.col("distance")).alias("similarity"), "n_common"
     )
     return titles_ranked(best, movies).select(
