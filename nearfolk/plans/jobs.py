@@ -435,6 +435,13 @@ def recommend_requested_as_of(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def recommend_requested_as_of_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer each request from the ratings received before its day began; one search per user and day."""
+    return as_of.recommend_as_of_day(
+        tables.ratings(spark, folder, RATINGS_ALL), tables.movies(spark, folder), tables.rating_requests(spark, folder)
+    ).select("request_id", "rank", "item_id", "score", "title")
+
+
 def co_rating_load(spark: SparkSession, folder: str) -> DataFrame:
     """Per movie, the size of its share of the co-rating join and how it would be split."""
     return similarity.co_rating_load(_cells(spark, folder))
