@@ -11,10 +11,12 @@ BLOCK = 1 << 18
 
 
 def byte_classes(separators: bytes) -> np.ndarray:
-    """Maps each byte to itself with A-Z in lower case, or to 0 where it separates words."""
+    """Maps each byte to itself with A-Z in lower case, or to 0 where it separates words; a space must."""
     table = np.arange(256, dtype=np.uint8)
     table[65:91] += 32
-    table[list(b"\0" + separators)] = 0
+    # No text in UTF-8 holds this byte.
+    table[0] = 255
+    table[list(separators)] = 0
     return table
 
 
@@ -43,7 +45,7 @@ def hash_words(texts: Sequence[bytes], classes: np.ndarray, stem: int | None = N
 
     With ``stem``, words longer than that many bytes are hashed by their beginning.
     """
-    folded = classes[np.frombuffer(b"\0".join([*texts, b""]), np.uint8)]
+    folded = classes[np.frombuffer(b" ".join([*texts, b""]), np.uint8)]
     text_ends = np.cumsum([len(text) + 1 for text in texts])
     inside = np.concatenate([[False], folded != 0])
     starts = np.flatnonzero(inside[1:] & ~inside[:-1])

@@ -18,6 +18,11 @@ def test_equal_words_equal_hashes():
     assert len(pairs) == len({word for word, _ in pairs}) == len({value for _, value in pairs})
 
 
+def test_only_white_space_ends_words():
+    hashes, first = hash_words([b"a\0b c\x1fd", b"\0", b"ab"], SPACES)
+    assert first.tolist() == [0, 2, 3, 4] and len(set(hashes.tolist())) == 4
+
+
 def test_punctuation_and_grams():
     hashes, first = hash_words([b"The cat, the (CAT)", b"the cat"], PUNCTUATION)
     assert first.tolist() == [0, 4, 6] and len(set(hashes.tolist())) == 2
