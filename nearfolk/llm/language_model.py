@@ -92,28 +92,26 @@ class Chain:
         at = begin + np.arange(PIECE)[:, None]
         # Places after a text's end hold no symbol and fit every state alike.
         read = np.where(at < np.repeat(first[1:], pieces), symbols[np.minimum(at, len(symbols) - 1)], SYMBOLS)
-        # Single precision is enough for counts, as every step is scaled.
-        emits = np.vstack([self.emits.T, np.ones(states)]).astype(np.float32)
-        chances, ones = self.moves.astype(np.float32), np.ones((states, 1), np.float32)
-        forward = np.empty((PIECE, len(begin), states), np.float32)
-        scales = np.empty((PIECE, len(begin), 1), np.float32)
+        emits = np.vstack([self.emits.T, np.ones(states)])
+        ones = np.ones((states, 1))
+        forward = np.empty((PIECE, len(begin), states))
+        scales = np.empty((PIECE, len(begin), 1))
         for step in range(PIECE):
-            state = forward[step - 1] @ chances if step else self.start.astype(np.float32)
-            state = state * emits.take(read[step], axis=0)
+            state = (forward[step - 1] @ self.moves if step else self.start) * emits.take(read[step], axis=0)
             scales[step] = state @ ones
             np.divide(state, scales[step], out=forward[step])
-        moves, after = np.zeros((states, states)), np.ones((len(begin), states), np.float32)
+        moves, after = np.zeros((states, states)), np.ones((len(begin), states))
         for step in range(PIECE - 1, 0, -1):
             ahead = emits.take(read[step], axis=0)
             ahead *= after
             ahead /= scales[step]
             forward[step] *= after
-            after = ahead @ chances.T
+            after = ahead @ self.moves.T
             ahead *= (read[step] < SYMBOLS)[:, None]
             moves += forward[step - 1].T @ ahead
         forward[0] *= after
         shown = [np.bincount(read.ravel(), forward[:, :, k].ravel(), SYMBOLS + 1)[:SYMBOLS] for k in range(states)]
-        return np.hstack([forward[0].sum(axis=0, dtype=float)[:, None], moves * self.moves, shown])
+        return np.hstack([forward[0].sum(axis=0)[:, None], moves * self.moves, shown])
 
 
 @dataclass
