@@ -180,9 +180,8 @@ def mutual_neighbors(spark: SparkSession, folder: str) -> DataFrame:
 def approx_knn(spark: SparkSession, folder: str) -> DataFrame:
     """Neighbour lists within the accuracy promised for approximate search.
 
-    The exact search is returned: its cost is dominated by the co-rating join,
-    which hot-item splitting already spreads, and exact lists meet any recall
-    target.
+    The exact search is returned: it ends early for users whose neighbours can't
+    get nearer, and exact lists meet any recall target.
     """
     return neighbors.knn(_cells(spark, folder))
 
