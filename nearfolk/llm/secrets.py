@@ -11,6 +11,7 @@ findings.
 from __future__ import annotations
 
 import re
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -53,6 +54,17 @@ def candidates(text: str) -> list[tuple[int, int]]:
     return [m.span() for m in CANDIDATE.finditer(text)]
 
 
+def touching(spans: list[Span], places: list[tuple[int, int]]) -> Iterator[tuple[int, int, list[int]]]:
+    """Each of the ascending ``places`` with the starts of all ``spans`` that overlap it."""
+    waiting = deque(sorted((start, end) for _, start, end in spans))
+    near: list[tuple[int, int]] = []
+    for start, end in places:
+        while waiting and waiting[0][0] < end:
+            near.append(waiting.popleft())
+        near = [span for span in near if span[1] > start]
+        yield start, end, [a for a, _ in near]
+
+
 def surroundings(text: str, start: int, end: int, context_end: int | None = None) -> bytes:
     """The whole candidate between ``AROUND`` characters on either side, padded where the text ends.
 
@@ -229,9 +241,7 @@ def labelled_by_patterns(documents: DataFrame) -> DataFrame:
         for batch in parts:
             read, secret = [], []
             for _, text in hinted(batch["text"]):
-                spans = pattern_spans(text)
-                for start, end in candidates(text):
-                    found = [a for _, a, b in spans if a < end and start < b]
+                for start, end, found in touching(pattern_spans(text), candidates(text)):
                     read.append(surroundings(text, start, end))
                     if found:
                         read.append(surroundings(text, start, end, min(start, *found)))
@@ -256,8 +266,8 @@ def find_secrets(documents: DataFrame, network: Network) -> DataFrame:
         places, read = [], []
         for row, text in hinted(texts):
             found[row] = pattern_spans(text)
-            for start, end in candidates(text):
-                if not any(a < end and start < b for _, a, b in found[row]):
+            for start, end, beside in touching(found[row], candidates(text)):
+                if not beside:
                     places.append((row, start, end))
                     read.append(surroundings(text, start, end))
         for (row, start, end), score in zip(places, network.score(read)):

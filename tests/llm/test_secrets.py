@@ -8,7 +8,7 @@ import string
 import numpy as np
 import pytest
 
-from nearfolk.llm.secrets import candidates, find_secrets, labelled_by_patterns, pattern_spans, surroundings, train
+from nearfolk.llm.secrets import Network, candidates, find_secrets, labelled_by_patterns, pattern_spans, surroundings, touching, train
 
 # All credentials here are random characters made up for the test.
 
@@ -38,6 +38,25 @@ def test_candidates_are_long_tokens_with_digits():
     assert candidates("averyveryverylongword 12345678901234567 x=a-b_c/d+e0123456==.") == [(22, 39), (42, 60)]
 
 
+def test_touching_equals_comparing_all():
+    rng = random.Random(4)
+    for _ in range(200):
+        cuts = [sorted(rng.sample(range(60), 2 * rng.randint(0, 9))) for _ in range(4)]
+        places, *kinds = ([*zip(one[::2], one[1::2])] for one in cuts)
+        spans = [(kind, *span) for kind, found in zip("abc", kinds) for span in found]
+        expected = [(s, e, sorted(a for _, a, b in spans if a < e and s < b)) for s, e in places]
+        assert list(touching(spans, places)) == expected
+
+
+def test_long_list_of_hashes(spark):
+    rng = random.Random(5)
+    text = "\n".join(made_up(rng, "0123456789abcdef", 39) for _ in range(100_000))
+    df = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert labelled_by_patterns(df).where("secret").count() == 200_000
+    [row] = find_secrets(df, Network.initial()).selectExpr("size(spans) AS n").collect()
+    assert row.n == 100_000
+
+
 def test_network_finds_unannounced_secrets(spark):
     rng = random.Random(1)
     words = ["plain", "words", "and", "more"]
