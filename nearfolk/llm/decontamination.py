@@ -26,28 +26,26 @@ from nearfolk.llm.words import PUNCTUATION, batches, hash_grams, hash_words
 OVERLAPS = "doc_id long, item_id long, coverage double, tiles array<struct<item_start: int, text_start: int, words: int>>"
 TILES = pa.list_(pa.struct([(name, pa.int32()) for name in ("item_start", "text_start", "words")]))
 Tile = tuple[int, int, int]
+#: Pairs of equal places in items and a text that are looked at together.
+PAIRS = 1 << 20
 
 
-def tile(item: np.ndarray, text: np.ndarray, seeds: np.ndarray, min_words: int) -> list[Tile]:
+def tile(runs: np.ndarray, item_words: int, text_words: int, min_words: int) -> list[Tile]:
     """Longest common passages ``(item_start, text_start, words)``, none overlapping, longest first.
 
-    ``seeds`` lists the places (item, text) of equal runs of ``min_words`` words.
+    ``runs`` lists the common runs of words in the same form, each as long as it goes.
     """
-    diagonal = seeds[:, 1] - seeds[:, 0]
-    seeds = seeds[np.lexsort((seeds[:, 0], diagonal))]
-    steps = np.diff(seeds, axis=0)
-    first = np.flatnonzero(np.concatenate([[True], (steps != 1).any(axis=1)]))
-    runs = np.diff([*first, len(seeds)]) + min_words - 1
-    heap = [(-int(n), int(i), int(j)) for n, (i, j) in zip(runs, seeds[first])]
+    heap = [(-n, i, j) for i, j, n in runs.tolist()]
     heapq.heapify(heap)
-    item_free, text_free = np.ones(len(item), bool), np.ones(len(text), bool)
-    tiles = []
-    while heap:
+    item_free, text_free = np.ones(item_words, bool), np.ones(text_words, bool)
+    tiles, left = [], item_words
+    while heap and left >= min_words:
         length, i, j = heapq.heappop(heap)
         free = item_free[i : i - length] & text_free[j : j - length]
         if free.all():
             item_free[i : i - length] = text_free[j : j - length] = False
             tiles.append((i, j, -length))
+            left += length
             continue
         edges = np.flatnonzero(np.diff(np.concatenate([[False], free, [False]]).astype(np.int8)))
         for a, b in edges.reshape(-1, 2).tolist():
@@ -95,16 +93,60 @@ class Passages:
         items = items[covered >= self.coverage * sizes]
         if not len(items):
             return
-        places, row = self._places(gram)
+        runs = self._runs(text, near, gram, items)
         for item in items.tolist():
             a, b = self.first[item : item + 2]
-            own = (places >= a) & (places < b)
-            seeds = np.stack([places[own] - a, near[row[own]]], axis=1)
-            tiles = tile(self.words[a:b], text, seeds, self.min_words)
+            own = runs[(runs[:, 0] >= a) & (runs[:, 0] < b)] - [a, 0, 0]
+            tiles = tile(own, b - a, len(text), self.min_words)
             covered = sum(length for _, _, length in tiles) / (b - a)
             if covered >= self.coverage:
                 yield one, self.names[item], float(covered), tiles
 
+    def _runs(self, text: np.ndarray, near: np.ndarray, gram: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """Where the text and the given items have runs in common: place in the block, place in the text, words.
+
+        Pairs of equal places are made ``PAIRS`` at a time, and only those that begin a run are kept.
+        """
+        wanted = np.zeros(len(self.names), bool)
+        wanted[items] = True
+        runs = np.empty((0, 3), np.int64)
+        block = np.cumsum(self.count[gram]) // PAIRS
+        for part in np.split(np.arange(len(gram)), np.flatnonzero(np.diff(block)) + 1):
+            places, row = self._places(gram[part])
+            at, owner = near[part][row], self.owner[places]
+            begins = (places == self.first[owner]) | (at == 0) | (self.words[places - 1] != text[at - 1])
+            begins &= wanted[owner]
+            places, at = places[begins], at[begins]
+            found = np.stack([places, at, self._lengths(text, places, at)], axis=1)
+            runs = self._needed(np.concatenate([runs, found]))
+        return runs
+
+    def _lengths(self, text: np.ndarray, places: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """How many words the items and the text have in common from these places on."""
+        words = np.full(len(places), self.min_words)
+        item_end = self.first[self.owner[places] + 1]
+        going = np.arange(len(places))
+        while len(going):
+            i, j = places[going] + words[going], at[going] + words[going]
+            inside = (i < item_end[going]) & (j < len(text))
+            going = going[inside][self.words[i[inside]] == text[j[inside]]]
+            words[going] += 1
+        return words
+
+    def _needed(self, runs: np.ndarray) -> np.ndarray:
+        """``runs`` without those that can't become tiles, as the text has enough equal ones before them.
+
+        All tiles of an item together take no more words than it has, so they
+        overlap a bounded number of the places where the text repeats a run.
+        """
+        if not len(runs):
+            return runs
+        runs = runs[np.lexsort((runs[:, 1], runs[:, 2], runs[:, 0]))]
+        new = np.concatenate([[True], (np.diff(runs[:, ::2], axis=0) != 0).any(axis=1)])
+        before = np.arange(len(runs)) - np.flatnonzero(new)[np.cumsum(new) - 1]
+        item_words = np.diff(self.first)[self.owner[runs[:, 0]]]
+        return runs[before <= item_words + item_words // self.min_words * runs[:, 2]]
+
     def _places(self, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All places of the given runs in the items, and which of the runs each belongs to."""
         count = self.count[gram]
@@ -112,24 +154,32 @@ class Passages:
         return self.places[self.at[gram][row] + np.arange(len(row)) - (np.cumsum(count) - count)[row]], row
 
 
-def benchmark_blocks(benchmark: DataFrame, min_words: int, coverage: float, block_bytes: int) -> Iterator[Passages]:
+def index_items(names: list[int], texts: list[bytes], min_words: int, coverage: float) -> list[Passages]:
+    """The items by the shortest run that counts for them: ``min_words``, or all words of a shorter item."""
+    shortest = np.minimum(np.diff(hash_words(texts, PUNCTUATION)[1]), min_words)
+    groups = [(int(words), np.flatnonzero(shortest == words)) for words in np.unique(shortest) if words]
+    return [Passages([names[i] for i in rows], [texts[i] for i in rows], words, coverage) for words, rows in groups]
+
+
+def benchmark_blocks(benchmark: DataFrame, min_words: int, coverage: float, block_bytes: int) -> Iterator[list[Passages]]:
     """The benchmark's items, ``block_bytes`` of text (or one longer item) at a time."""
     names, texts, held = [], [], 0
     for name, text in benchmark.select("item_id", "text").where("text is not null").distinct().toLocalIterator():
         if texts and held + len(text.encode()) > block_bytes:
-            yield Passages(names, texts, min_words, coverage)
+            yield index_items(names, texts, min_words, coverage)
             names, texts, held = [], [], 0
         names.append(name)
         texts.append(text.encode())
         held += len(texts[-1])
-    yield Passages(names, texts, min_words, coverage)
+    yield index_items(names, texts, min_words, coverage)
 
 
-def _search(passages: Passages, texts: pa.Array) -> Iterator[tuple]:
+def _search(block: list[Passages], texts: pa.Array) -> Iterator[tuple]:
     texts = [text or b"" for text in texts.cast(pa.binary()).to_pylist()]
     for part in batches(texts):
-        for row, *found in passages.found_in(texts[part]):
-            yield part.start + row, *found
+        for passages in block:
+            for row, *found in passages.found_in(texts[part]):
+                yield part.start + row, *found
 
 
 def benchmark_overlaps(
@@ -138,16 +188,18 @@ def benchmark_overlaps(
     """One row for each document and benchmark item of which it holds a share of ``coverage`` or more.
 
     ``tiles`` are the common passages, longest first, placed by words.  Words are
-    runs of letters, digits and characters beyond ASCII; A-Z count as a-z.  Items
-    of fewer than ``min_words`` words, null and empty texts match nothing.
-    Repeated documents are reported each, repeated benchmark rows once.
+    runs of letters, digits and characters beyond ASCII; A-Z count as a-z.  An item
+    of fewer than ``min_words`` words is found wherever all of them stand in a row,
+    so a benchmark of single common words matches most documents.  Null texts and
+    those without words match nothing.  Repeated documents are reported each,
+    repeated benchmark rows once.
     """
 
-    def search_with(passages: Passages) -> DataFrame:
+    def search_with(block: list[Passages]) -> DataFrame:
         def search(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in parts:
                 names = batch["doc_id"].to_pylist()
-                found = [(names[row], *rest) for row, *rest in _search(passages, batch["text"])]
+                found = [(names[row], *rest) for row, *rest in _search(block, batch["text"])]
                 columns = list(zip(*found)) or [[], [], [], []]
                 kinds = [pa.int64(), pa.int64(), pa.float64(), TILES]
                 tiles = [[dict(zip(("item_start", "text_start", "words"), one)) for one in row] for row in columns[3]]
@@ -157,19 +209,20 @@ def benchmark_overlaps(
         return documents.select("doc_id", "text").mapInArrow(search, OVERLAPS)
 
     blocks = benchmark_blocks(benchmark, min_words, coverage, block_bytes)
-    return reduce(DataFrame.unionAll, map(search_with, blocks))
+    # Written block by block, so that one at a time is held in memory.
+    return reduce(DataFrame.unionAll, (checkpoint(search_with(block)) for block in blocks))
 
 
 def without_benchmark(
     documents: DataFrame, benchmark: DataFrame, min_words: int = 5, coverage: float = 0.8, block_bytes: int = 8 << 20
 ) -> DataFrame:
     """``documents``, all columns, without the rows that :func:`benchmark_overlaps` would report."""
-    for number, passages in enumerate(benchmark_blocks(benchmark, min_words, coverage, block_bytes)):
+    for number, block in enumerate(benchmark_blocks(benchmark, min_words, coverage, block_bytes)):
 
-        def clean(parts: Iterator[pa.RecordBatch], passages: Passages = passages) -> Iterator[pa.RecordBatch]:
+        def clean(parts: Iterator[pa.RecordBatch], block: list[Passages] = block) -> Iterator[pa.RecordBatch]:
             for batch in parts:
                 keep = np.ones(len(batch), bool)
-                keep[[row for row, *_ in _search(passages, batch["text"])]] = False
+                keep[[row for row, *_ in _search(block, batch["text"])]] = False
                 yield batch.filter(pa.array(keep))
 
         # One block in memory at a time.
