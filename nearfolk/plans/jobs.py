@@ -16,6 +16,7 @@ from nearfolk.functions.metrics import MANHATTAN
 from nearfolk.operators import (
     approx,
     catalogue,
+    duplicates,
     evaluation,
     factorisation,
     neighbors,
@@ -24,9 +25,9 @@ from nearfolk.operators import (
     scoring,
     similarity,
 )
-from nearfolk.plans import as_of
+from nearfolk.plans import as_of, backtest
 from nearfolk.plans import recommend as rec
-from nearfolk.sources import sinks, tables, uploads
+from nearfolk.sources import rating_files, sinks, tables, uploads
 
 RATINGS_ALL = tables.RATING_COLUMNS
 
@@ -338,6 +339,17 @@ def ratings_missing_from_catalogue(spark: SparkSession, folder: str) -> DataFram
     )
 
 
+def unify_duplicate_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """The one id of each listed movie, with ratings counted by listed id; ratings are written under these ids."""
+    ids = sinks.write_table(
+        duplicates.movie_ids(tables.movies(spark, folder)), config.run_path(spark, "movie_ids")
+    )
+    ratings = tables.ratings(spark, folder, RATINGS_ALL)
+    sinks.write_table(duplicates.under_one_id(ratings, ids), config.run_path(spark, "ratings_under_one_id"))
+    counts = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
+    return ids.join(counts, "item_id", "left").select("item_id", "movie_id", F.coalesce("n", F.lit(0)).alias("n_ratings"))
+
+
 def rating_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """User and movie pairs rated with different usable values, which the cell mean blends."""
     return quality.rating_conflicts(tables.ratings(spark, folder))
@@ -384,6 +396,18 @@ def csv_scan_projected_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return uploads.scan_ratings_by_position(tables.upload_lines(spark, folder))
 
 
+def load_ratings_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write stored and uploaded ratings as a folder of CSV files and load it, with bad lines kept apart.
+
+    ``file_id`` is null for stored ratings.
+    """
+    path = config.run_path(spark, "rating_files")
+    rating_files.write_rating_files(tables.ratings(spark, folder), tables.upload_lines(spark, folder), path)
+    loaded = rating_files.read_rating_files(spark, path)
+    file_id = F.regexp_extract("file", "/file_id=([0-9-]+)/", 1).try_cast("bigint").alias("file_id")
+    return loaded.select(file_id, "user_id", "item_id", "rating", "bad_line")
+
+
 def upload_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per uploaded file: kind, re-upload flag and header, blank, valid and invalid lines."""
     return uploads.upload_validation_report(tables.upload_lines(spark, folder))
@@ -407,6 +431,11 @@ def holdout_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.hit_rate(prepare.prepare_cells_with_time(tables.ratings(spark, folder, RATINGS_ALL)))
 
 
+def backtest_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per past year, how the default recommender and plain popularity foretold what users rated next."""
+    return backtest.backtest(tables.ratings(spark, folder, ("user_id", "item_id", "rating", "received_at")))
+
+
 def compare_distances(spark: SparkSession, folder: str) -> DataFrame:
     """Prediction error of each user's latest cell by distance function and number of neighbours."""
     return evaluation.compare_distances(prepare.prepare_cells_with_time(tables.ratings(spark, folder, RATINGS_ALL)))

@@ -42,6 +42,8 @@ def upload_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 RATINGS_CSV = "user_id long, item_id long, rating double, timestamp long"
+# A timestamp counts microseconds in 64 bits.
+MAX_SECONDS = (2**63 - 1) // 1_000_000
 MOVIES_CSV = "item_id long, title string, genres string"
 
 
@@ -52,9 +54,13 @@ def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def csv_ratings(spark: SparkSession, path: str) -> DataFrame:
-    """Ratings from CSV files with the columns user, movie, rating and epoch seconds."""
+    """Ratings from CSV files with the columns user, movie, rating and epoch seconds.
+
+    Seconds beyond what a timestamp can hold give null.
+    """
+    held = F.col("timestamp").between(-MAX_SECONDS, MAX_SECONDS)
     return read_csv_table(spark, path, RATINGS_CSV).select(
-        "user_id", "item_id", "rating", F.timestamp_seconds("timestamp").alias("rated_at")
+        "user_id", "item_id", "rating", F.timestamp_seconds(F.when(held, F.col("timestamp"))).alias("rated_at")
     )
 
 

@@ -7,7 +7,7 @@ rows were split into batches.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -17,7 +17,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from nearfolk.functions.columns import clean_rating
+from nearfolk.functions.columns import clean_rating, utc_day
 
 ITEM_SUPPORT_STATE = StructType([StructField("item_id", LongType()), StructField("n", LongType())])
 
@@ -45,11 +45,6 @@ def merge_item_support(parts: DataFrame) -> DataFrame:
     return parts.groupBy("item_id").agg(F.sum("n").alias("n"))
 
 
-def utc_day(timestamp: str) -> Column:
-    """The UTC calendar day, whatever the session's time zone."""
-    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(timestamp) / 86400).cast("int"))
-
-
 def day_user_part(batch: DataFrame) -> DataFrame:
     """The batch's rows per (rating day, user); rows without a rating time are left out."""
     rated = batch.where(F.col("rated_at").isNotNull())

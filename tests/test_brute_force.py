@@ -11,6 +11,7 @@ import pytest
 
 from nearfolk.operators.evaluation import compare_distances
 from nearfolk.operators.prepare import prepare_cells, prepare_cells_with_time
+from nearfolk.plans.backtest import backtest
 from nearfolk.plans.recommend import explain_recommendations, recommend, recommend_new_users, similar_items
 from tests.fixtures import T0, movies_df, ratings_df
 
@@ -131,3 +132,41 @@ def test_compare_distances(spark, rows):
             errors += [(sum(given) / len(given) - rating) ** 2] if given else []
         assert (row.users, row.predicted) == (len(held), len(errors))
         assert math.isclose(row.rmse, math.sqrt(sum(errors) / len(errors)), rel_tol=1e-9)
+
+
+def test_backtest_replays_each_year(spark):
+    rng = random.Random(13)
+    rows = []
+    for user in range(40):
+        for item in rng.sample(range(30), rng.randint(14, 26)):
+            for _ in range(rng.choice([1, 1, 2])):
+                received = datetime.datetime(rng.choice([2019, 2019, 2019, 2020, 2022]), rng.choice([1, 12]), rng.choice([1, 31]))
+                rows.append((user, item, rng.choice([None, math.nan, 0.0, 2.0, 4.0, 5.0]), received, received))
+    rows += [(None, 3, 5.0, T0, T0), (3, None, 5.0, T0, T0)]
+    found = {(row.year, row.method): row[2:] for row in backtest(ratings_df(spark, rows)).collect()}
+    expected = {}
+    for year in (2020, 2022):
+        earlier = [row for row in rows if row[4].year < year and None not in row[:2]]
+        often = Counter(row[1] for row in earlier)
+        kept = [row for row in earlier if often[row[1]] > 10]
+        active = Counter(row[0] for row in kept)
+        given = defaultdict(lambda: defaultdict(list))
+        for user, item, rating, *_ in kept:
+            if active[user] > 10 and rating is not None and not math.isnan(rating):
+                given[user][item].append(rating)
+        cells = {user: {item: sum(of) / len(of) for item, of in items.items()} for user, items in given.items()}
+        usable = [row for row in rows if None not in row[:3] and not math.isnan(row[2])]
+        before = {row[:2] for row in usable if row[4].year < year}
+        relevant = {row[:2] for row in usable if row[4].year == year and row[0] in cells} - before
+        users = {user for user, _ in relevant}
+        n_cells = Counter(item for items in cells.values() for item in items)
+        by_count = sorted(n_cells, key=lambda item: (-n_cells[item], item))
+        methods = {
+            "neighbours": {(user, item) for user in users for item, _ in best(cells, user, cells)},
+            "popular": {(user, item) for user in users for item in [i for i in by_count if i not in cells[user]][:5]},
+        }
+        for method, given in methods.items():
+            hits = len(given & relevant)
+            expected[year, method] = (len(users), len(given), len(relevant), hits, hits / len(given), hits / len(relevant))
+    assert {key: tuple(map(pytest.approx, row)) for key, row in expected.items()} == found
+    assert backtest(ratings_df(spark, rows[:0])).count() == 0
