@@ -23,15 +23,17 @@ from pyspark.sql import functions as F
 class Metric:
     """A named distance: an aggregate expression of two rating columns.
 
-    Where it is a sum over items, ``term`` gives an item's share from two numpy
-    arrays of ratings and ``finish`` turns sums into distances; neighbours are
-    then searched by blocks.  ``least`` is the smallest distance there can be.
+    Where it follows from sums and maxima over items, ``totals`` lists these as
+    ``np.add`` or ``np.maximum`` and the item's value from two numpy arrays of
+    ratings, and ``finish`` turns the number of items and the totals into
+    distances, not finite for pairs without one; users are then compared by
+    blocks.  ``least`` is the smallest distance there can be.
     """
 
     name: str
     distance: Callable[[Column, Column], Column]
-    term: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
-    finish: Callable[[np.ndarray], np.ndarray] = np.asarray
+    totals: tuple[tuple[np.ufunc, Callable[[np.ndarray, np.ndarray], np.ndarray]], ...] = ()
+    finish: Callable[..., np.ndarray] = lambda n, total: total
     least: float | None = None
 
 
@@ -44,18 +46,42 @@ def _correlation(a: Column, b: Column) -> Column:
     return F.when(varied, 1 - F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b)))
 
 
+PRODUCTS = ((np.add, lambda a, b: a * b), (np.add, lambda a, b: a * a), (np.add, lambda a, b: b * b))
+RANGES = (
+    (np.maximum, lambda a, b: a),
+    (np.maximum, lambda a, b: -a),
+    (np.maximum, lambda a, b: b),
+    (np.maximum, lambda a, b: -b),
+)
+
 # Not divided by the number of co-rated items.
 EUCLIDEAN = Metric(
-    "euclidean", lambda a, b: F.sqrt(F.sum((a - b) * (a - b))), lambda a, b: (a - b) ** 2, np.sqrt, least=0.0
+    "euclidean",
+    lambda a, b: F.sqrt(F.sum((a - b) * (a - b))),
+    ((np.add, lambda a, b: (a - b) ** 2),),
+    lambda n, total: np.sqrt(total),
+    least=0.0,
 )
 # City-block distance.
-MANHATTAN = Metric("manhattan", lambda a, b: F.sum(F.abs(a - b)), lambda a, b: np.abs(a - b), least=0.0)
+MANHATTAN = Metric("manhattan", lambda a, b: F.sum(F.abs(a - b)), ((np.add, lambda a, b: np.abs(a - b)),), least=0.0)
 # Greatest difference on a single item.
-LARGEST = Metric("largest", lambda a, b: F.max(F.abs(a - b)))
+LARGEST = Metric("largest", lambda a, b: F.max(F.abs(a - b)), ((np.maximum, lambda a, b: np.abs(a - b)),), least=0.0)
 # One less the cosine of the angle between the ratings.
-COSINE = Metric("cosine", _cosine)
+COSINE = Metric(
+    "cosine", _cosine, PRODUCTS, lambda n, ab, aa, bb: 1 - ab / np.sqrt(aa * bb), least=0.0
+)
 # One less Pearson's correlation; none where either side rates all items alike.
-CORRELATION = Metric("correlation", _correlation)
+CORRELATION = Metric(
+    "correlation",
+    _correlation,
+    ((np.add, lambda a, b: a), (np.add, lambda a, b: b), *PRODUCTS, *RANGES),
+    lambda n, a, b, ab, aa, bb, most_a, less_a, most_b, less_b: np.where(
+        (most_a > -less_a) & (most_b > -less_b),
+        1 - (n * ab - a * b) / np.sqrt((n * aa - a * a) * (n * bb - b * b)),
+        np.nan,
+    ),
+    least=0.0,
+)
 
 METRICS = {m.name: m for m in (EUCLIDEAN, MANHATTAN, LARGEST, COSINE, CORRELATION)}
 

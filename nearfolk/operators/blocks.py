@@ -1,19 +1,21 @@
 """Nearest users by blocks: every block of candidates meets every part of the searching users once.
 
-A task holds the cells of one block and one part, adds up the metric's terms
+A task holds the ratings of one block and one part, adds up the metric's totals
 over co-rated items for all their pairs in numpy, and hands on only the ``k``
 nearest candidates of each user.  Neither the co-rated rows nor the pairs are
 ever shuffled.
 
 Blocks go by ascending user id, as ties go to the lower id.  A user who has
 ``k`` neighbours at the metric's least distance can't get better ones from later
-blocks and is left out of the rounds that follow.  Rounds grow, so there are few
-of them however many users there are.
+blocks and is left out of the rounds that follow.  Each round reads more
+candidates than the one before, for fewer users, so that copies of the ratings
+for its tasks stay in proportion to the ratings themselves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,54 +37,94 @@ def top_k_neighbors(pairs: DataFrame, k: int) -> DataFrame:
     return pairs.where(F.col("distance").isNotNull()).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
-def comparison(metric: Metric, k: int, include_self: bool, strangers: bool) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Function that finds the ``k`` nearest candidates for each user of two tables of cells."""
+def rated_by_user(cells: DataFrame) -> DataFrame:
+    """``(user_id, items, ratings, n)``: one row per user with its ratings above 0 in order of items, maybe none."""
+    rated = F.array_sort(F.collect_list(F.when(F.col("rating") > 0, F.struct("item_id", "rating"))))
+    return cells.groupBy("user_id").agg(rated.alias("rated")).select(
+        "user_id", F.col("rated.item_id").alias("items"), F.col("rated.rating").alias("ratings"), F.size("rated").alias("n")
+    )
+
+
+def comparison(metric: Metric) -> Callable[[pa.Table, pa.Table], Iterator[tuple[np.ndarray, ...]]]:
+    """Function that compares all users of one table with all of another.
+
+    It yields ``(users, others, n_common, distance)`` for some users at a time,
+    the last two with a row per user and a column per other, both by ascending id.
+    Pairs without a distance have NaN.
+    """
     # Plain values and numpy only, so that executors need not import this package.
-    term, finish, decimals, at_once = metric.term, metric.finish, TIE_DECIMALS, 1 << 20
+    totals, finish, at_once = metric.totals, metric.finish, 1 << 17
+
+    def flat(table: pa.Table, items: str, ratings: str, user: str) -> tuple[np.ndarray, ...]:
+        table = table.sort_by(user)
+        lists = [pa.concat_arrays(table[name].chunks) for name in (items, ratings)]
+        owner = np.repeat(np.arange(len(table)), lists[0].value_lengths().to_numpy())
+        return table[user].to_numpy(), owner, *(one.flatten().to_numpy() for one in lists)
+
+    def compare(searching: pa.Table, candidates: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+        if not (searching.num_rows and candidates.num_rows):
+            return
+        users, user, item, rating = flat(searching, "items", "ratings", "user_id")
+        others, other, other_item, other_rating = flat(candidates, "other_items", "other_ratings", "neighbor_id")
+        order = np.argsort(other_item, kind="stable")
+        other, other_rating = other[order], other_rating[order]
+        # Where each item begins among the candidates' ratings, and how many of these there are.
+        known, begin, raters = np.unique(other_item[order], return_index=True, return_counts=True)
+        # A last entry stands for items above all of these.
+        known, begin, raters = np.append(known, -1), np.append(begin, 0), np.append(raters, 0)
+        at = np.searchsorted(known[:-1], item)
+        begin, raters = begin[at], np.where(known[at] == item, raters[at], 0)
+        step = max(1, at_once // len(others))
+        for first in range(0, len(users), step):
+            asking = users[first : first + step]
+            size = len(asking) * len(others)
+            common, found = np.zeros(size, int), [np.full(size, 0.0 if how is np.add else -np.inf) for how, _ in totals]
+            start, end = np.searchsorted(user, [first, first + step])
+            joined = raters[start:end].cumsum()
+            cuts = np.searchsorted(joined, np.arange(at_once, raters[start:end].sum(), at_once)) + start
+            for low, high in zip([start, *cuts], [*cuts, end]):
+                counts = raters[low:high]
+                row = np.repeat(begin[low:high] - (counts.cumsum() - counts), counts)
+                row += np.arange(len(row))
+                pair = np.repeat((user[low:high] - first) * len(others), counts)
+                pair += other[row]
+                common += np.bincount(pair, minlength=size)
+                a, b = np.repeat(rating[low:high], counts), other_rating[row]
+                for total, (how, term) in zip(found, totals):
+                    if how is np.add:
+                        total += np.bincount(pair, term(a, b), size)
+                    else:
+                        how.at(total, pair, term(a, b))
+            with np.errstate(all="ignore"):
+                distance = np.where(common > 0, finish(common, *found), np.nan)
+            yield asking, others, *(one.reshape(len(asking), -1) for one in (common, distance))
+
+    return compare
+
+
+def nearest_of(metric: Metric, k: int, include_self: bool, strangers: bool) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Function that finds the ``k`` nearest candidates for each user of a table."""
+    compare, decimals = comparison(metric), TIE_DECIMALS
     absent = STRANGER_DISTANCE if strangers else np.inf
 
-    def compare(searching: pa.Table, candidates: pa.Table) -> pa.Table:
+    def nearest(searching: pa.Table, candidates: pa.Table) -> pa.Table:
         found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
-        if searching.num_rows and candidates.num_rows:
-            searching, candidates = searching.sort_by("user_id"), candidates.sort_by("other_item_id")
-            users, user = np.unique(searching["user_id"].to_numpy(), return_inverse=True)
-            others, other = np.unique(candidates["neighbor_id"].to_numpy(), return_inverse=True)
-            rating, other_rating = searching["rating"].to_numpy(), candidates["other_rating"].to_numpy()
-            items, other_items = searching["item_id"].to_numpy(), candidates["other_item_id"].to_numpy()
-            # Where each cell's item begins among the candidates' cells, and how many of these there are.
-            begin = np.searchsorted(other_items, items)
-            raters = np.searchsorted(other_items, items, side="right") - begin
-            step = max(1, at_once // len(others))
-            for first in range(0, len(users), step):
-                size = min(step, len(users) - first) * len(others)
-                common, total = np.zeros(size, int), np.zeros(size)
-                rows = np.arange(*np.searchsorted(user, [first, first + step]))
-                joined = raters[rows].cumsum()
-                for part in np.split(rows, np.searchsorted(joined, np.arange(at_once, joined[-1], at_once))):
-                    counts = raters[part]
-                    at = np.repeat(begin[part] - (counts.cumsum() - counts), counts) + np.arange(counts.sum())
-                    a, b = np.repeat(rating[part], counts), other_rating[at]
-                    # Only ratings above 0 count as rated.
-                    rated = (a > 0) & (b > 0)
-                    pair = (np.repeat((user[part] - first) * len(others), counts) + other[at])[rated]
-                    common += np.bincount(pair, minlength=size)
-                    total += np.bincount(pair, term(a[rated], b[rated]), size)
-                distance = np.where(common > 0, finish(total), absent).reshape(-1, len(others))
-                common, asking = common.reshape(distance.shape), users[first : first + step]
-                if not include_self:
-                    distance[asking[:, None] == others] = np.inf
-                order, every = distance.round(decimals), np.arange(len(asking))
-                for _ in range(min(k, len(others))):
-                    # The first of equal distances has the lowest id.
-                    best = order.argmin(axis=1)
-                    hit = order[every, best] < np.inf
-                    row, column = every[hit], best[hit]
-                    found.append((asking[row], others[column], common[row, column], distance[row, column]))
-                    order[row, column] = np.inf
+        for users, others, common, distance in compare(searching, candidates):
+            distance = np.where(common > 0, np.where(np.isfinite(distance), distance, np.inf), absent)
+            if not include_self:
+                distance[users[:, None] == others] = np.inf
+            order, every = distance.round(decimals), np.arange(len(users))
+            for _ in range(min(k, len(others))):
+                # The first of equal distances has the lowest id.
+                best = order.argmin(axis=1)
+                hit = order[every, best] < np.inf
+                row, column = every[hit], best[hit]
+                found.append((users[row], others[column], common[row, column], distance[row, column]))
+                order[row, column] = np.inf
         names = ("user_id", "neighbor_id", "n_common", "distance")
         return pa.table(dict(zip(names, map(np.concatenate, zip(*found)))))
 
-    return compare
+    return nearest
 
 
 def nearest_by_blocks(
@@ -94,51 +136,67 @@ def nearest_by_blocks(
     targets: DataFrame | None = None,
     among: DataFrame | None = None,
     first_round: int = 1024,
-    growth: int = 8,
-    block_users: int = 4096,
-    least_parts: int = 16,
+    growth: int = 4,
+    block_users: int = 32768,
+    block_cells: int = 2_000_000,
+    least_parts: int = 32,
 ) -> DataFrame:
     """``(user_id, neighbor_id, n_common, distance, rank)``: the ``k`` nearest users of each user.
 
-    ``metric`` must be a sum of terms.  Users who share no co-rated item are
+    ``metric`` must have ``totals``.  Users who share no co-rated item are
     left out, or come first, at distance -1, with ``strangers``.  ``targets``
     names the users to search for and ``among`` those to search.  The first
     round compares with the ``first_round`` lowest ids, later ones with
     ``growth`` times as many each; a metric without a least distance takes one
-    round.
+    round.  A task gets about ``block_users`` users or ``block_cells`` ratings
+    of either side at most, and a round has ``least_parts`` tasks or more.
     """
-    cells = cells.select("user_id", "item_id", "rating")
     if not strangers:
         cells = cells.where("rating > 0")
-    searching = cells if targets is None else cells.join(targets.select("user_id").distinct(), "user_id", "left_semi")
-    candidates = cells if among is None else cells.join(among.select("user_id").distinct(), "user_id", "left_semi")
-    places = dense_index(candidates, "user_id")
+    others = cells.select("user_id").distinct()
+    if among is not None:
+        others = others.join(among.select("user_id").distinct(), "user_id", "left_semi")
+    places = dense_index(others, "user_id")
     n_candidates = places.count()
-    n_searching = n_candidates if targets is None and among is None else searching.select("user_id").distinct().count()
-    candidates = checkpoint(candidates.join(places, "user_id"))
-    parts = max(least_parts, -(-n_searching // block_users))
-    searching = searching.withColumn("part", F.pmod(F.xxhash64("user_id"), F.lit(parts)).cast("int"))
+    users = checkpoint(rated_by_user(cells).join(places, "user_id", "left"))
+    unsettled = users if targets is None else users.join(targets.select("user_id").distinct(), "user_id", "left_semi")
     least = STRANGER_DISTANCE if strangers else metric.least
-    compare = comparison(metric, k, include_self, strangers)
+    compare = nearest_of(metric, k, include_self, strangers)
 
-    nearest, unsettled, start, size = None, searching, 0, first_round
+    def pieces(of: DataFrame) -> int:
+        n_users, n_cells = of.agg(F.count("user_id"), F.coalesce(F.sum("n"), F.lit(0))).first()
+        return max(-(-n_users // block_users), -(-n_cells // block_cells))
+
+    nearest, done, start, size = None, [], 0, first_round
     while True:
         end = n_candidates if least is None else min(n_candidates, start + size)
-        blocks = max(1, -(-(end - start) // block_users))
-        left = unsettled.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        right = candidates.where(F.col("pos").between(start, end - 1)).select(
+        block = users.where(F.col("pos").between(start, end - 1))
+        blocks = max(1, pieces(block))
+        parts = max(pieces(unsettled), -(-least_parts // blocks))
+        left = unsettled.select(
+            "user_id",
+            "items",
+            "ratings",
+            F.pmod(F.xxhash64("user_id"), F.lit(parts)).cast("int").alias("part"),
+            F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
+        )
+        right = block.select(
             # Under names of their own, so that Spark tells both sides' columns apart.
             F.col("user_id").alias("neighbor_id"),
-            F.col("item_id").alias("other_item_id"),
-            F.col("rating").alias("other_rating"),
-            F.floor((F.col("pos") - start) / block_users).cast("int").alias("block"),
+            F.col("items").alias("other_items"),
+            F.col("ratings").alias("other_ratings"),
+            F.pmod("pos", F.lit(blocks)).cast("int").alias("block"),
             F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"),
         )
         pairs = left.groupBy("block", "part").cogroup(right.groupBy("block", "part")).applyInArrow(compare, PAIRS)
         nearest = top_k_neighbors(pairs if nearest is None else pairs.unionByName(nearest.drop("rank")), k)
         if end == n_candidates:
-            return nearest
+            return reduce(DataFrame.unionByName, done, nearest)
         nearest = checkpoint(nearest)
         settled = nearest.where((F.col("rank") == k) & (tie_key("distance") <= least)).select("user_id")
-        unsettled = searching.join(settled, "user_id", "left_anti")
+        unsettled = checkpoint(unsettled.join(settled, "user_id", "left_anti"))
+        done.append(nearest.join(settled, "user_id", "left_semi"))
+        nearest = nearest.join(settled, "user_id", "left_anti")
+        if unsettled.isEmpty():
+            return reduce(DataFrame.unionByName, done)
         start, size = end, size * growth

@@ -1,6 +1,6 @@
 """Nearest-neighbour selection.
 
-Distances that are sums over items are searched by blocks of users (see
+Distances that follow from sums and maxima over items are searched by blocks of users (see
 :mod:`nearfolk.operators.blocks`); any other aggregate takes a table of all
 pairs that share an item.  Distances equal to ``TIE_DECIMALS`` places tie and
 ties go to the lower neighbour id.
@@ -39,7 +39,7 @@ def knn(
     co-rater give no rows.
     """
     metric = resolve(metric)
-    if metric.term:
+    if metric.totals:
         nearest = nearest_by_blocks(cells, k, metric, include_self, targets=targets, among=among)
     else:
         nearest = top_k_neighbors(user_distances(cells, metric, targets, include_self, max_raters_per_split, among), k)
@@ -60,8 +60,8 @@ def knn_no_overlap_first(
     competes: at distance 0 when it has a positive cell, else as a stranger at -1.
     """
     metric = resolve(metric)
-    nearest = nearest_by_blocks(cells, k, metric if metric.term else EUCLIDEAN, include_self, strangers=True)
-    if not metric.term:
+    nearest = nearest_by_blocks(cells, k, metric if metric.totals else EUCLIDEAN, include_self, strangers=True)
+    if not metric.totals:
         strangers = checkpoint(nearest.where(F.col("distance") == STRANGER_DISTANCE).drop("rank"))
         settled = strangers.groupBy("user_id").count().where(F.col("count") == k)
         short = cells.select("user_id").distinct().join(settled, "user_id", "left_anti")

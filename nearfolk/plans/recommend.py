@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -171,7 +172,7 @@ def similar_items(cells: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame
             F.col("item_id").alias("user_id"), F.col("user_id").alias("item_id"), (F.col("rating") / F.col("length")).alias("rating")
         )
     )
-    best = knn(by_item, k, Metric("product", lambda a, b: -F.sum(a * b), lambda a, b: -a * b)).select(
+    best = knn(by_item, k, Metric("product", lambda a, b: -F.sum(a * b), ((np.add, lambda a, b: -a * b),))).select(
         F.col("user_id").alias("of_item"), "rank", F.col("neighbor_id").alias("item_id"), (-F.col("distance")).alias("similarity"), "n_common"
     )
     return titles_ranked(best, movies).select(

@@ -44,3 +44,12 @@ def test_rounds_equal_all_pairs(spark, include_self, strangers):
         assert sorted((*row[:4], round(row[4], 9)) for row in found.collect()) == by_pairs(
             cells, 2, finish, term, include_self, strangers
         )
+
+
+def test_search_ends_when_nobody_can_get_nearer_neighbours(spark):
+    cells = spark.createDataFrame([(u, 1, 3.0) for u in range(40)], "user_id long, item_id long, rating double")
+    found = nearest_by_blocks(cells, 2, EUCLIDEAN, first_round=5)
+    assert "CoGroup" not in found._jdf.queryExecution().executedPlan().toString()
+    lowest = {0: [1, 2], 1: [0, 2]}
+    expected = [(u, v, rank) for u in range(40) for rank, v in enumerate(lowest.get(u, [0, 1]), 1)]
+    assert sorted(tuple(r) for r in found.select("user_id", "neighbor_id", "rank").collect()) == expected
