@@ -7,7 +7,8 @@ import random
 import pytest
 
 from nearfolk.functions.metrics import EUCLIDEAN, MANHATTAN
-from nearfolk.operators.blocks import nearest_by_blocks
+from nearfolk.operators.blocks import nearest_by_blocks, pairs_by_blocks
+from nearfolk.operators.similarity import user_distances
 
 
 def by_pairs(cells: list[tuple], k: int, finish, term, include_self: bool, strangers: bool) -> list[tuple]:
@@ -53,3 +54,23 @@ def test_search_ends_when_nobody_can_get_nearer_neighbours(spark):
     lowest = {0: [1, 2], 1: [0, 2]}
     expected = [(u, v, rank) for u in range(40) for rank, v in enumerate(lowest.get(u, [0, 1]), 1)]
     assert sorted(tuple(r) for r in found.select("user_id", "neighbor_id", "rank").collect()) == expected
+
+
+def few_ratings(spark):
+    rng = random.Random(8)
+    cells = [(u, i, rng.choice([0.0, 2.0, 3.5])) for u in range(0, 60, 3) for i in range(12) if rng.random() < 0.2]
+    return cells, spark.createDataFrame(cells, "user_id long, item_id long, rating double")
+
+
+@pytest.mark.parametrize("strangers", [False, True])
+def test_all_pairs_of_several_groups(spark, strangers):
+    cells, table = few_ratings(spark)
+    found = pairs_by_blocks(table, EUCLIDEAN, include_self=False, strangers=strangers, block_users=4).collect()
+    every = by_pairs(cells, len(cells), lambda total: total**0.5, lambda a, b: (a - b) ** 2, False, True)
+    expected = [(u, v, n, -1.0 if strangers else round(d, 9)) for u, _, v, n, d in every if (n == 0) == strangers]
+    assert sorted((*row[:3], -1.0 if row[3] is None else round(row[3], 9)) for row in found) == sorted(expected)
+
+
+def test_pairs_are_made_without_a_shuffle_of_pairs(spark):
+    plan = user_distances(few_ratings(spark)[1])._jdf.queryExecution().executedPlan().toString()
+    assert "CoGroup" in plan and "Aggregate" not in plan
