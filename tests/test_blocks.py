@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 
 import pytest
 
-from nearfolk.functions.metrics import EUCLIDEAN, MANHATTAN
+from nearfolk.functions.metrics import CORRELATION, COSINE, EUCLIDEAN, LARGEST, MANHATTAN
 from nearfolk.operators.blocks import nearest_by_blocks, pairs_by_blocks
+from nearfolk.operators.neighbors import knn
 from nearfolk.operators.similarity import user_distances
 
 
@@ -74,3 +76,16 @@ def test_all_pairs_of_several_groups(spark, strangers):
 def test_pairs_are_made_without_a_shuffle_of_pairs(spark):
     plan = user_distances(few_ratings(spark)[1])._jdf.queryExecution().executedPlan().toString()
     assert "CoGroup" in plan and "Aggregate" not in plan
+
+
+@pytest.mark.parametrize("metric", [LARGEST, COSINE, CORRELATION], ids=lambda metric: metric.name)
+def test_blocks_give_the_distances_of_the_aggregate(spark, metric):
+    rng = random.Random(3)
+    cells = [(u, i, rng.choice([0.0, 1.0, 2.5, 10 / 3, 4.0])) for u in range(25) for i in range(9) if rng.random() < 0.6]
+    table = spark.createDataFrame(cells, "user_id long, item_id long, rating double")
+    assert metric.totals
+    by_blocks, by_aggregate = (
+        sorted((*row[:3], round(row[3], 8), row[4]) for row in knn(table, 4, m).collect())
+        for m in (metric, replace(metric, totals=()))
+    )
+    assert by_blocks == by_aggregate
