@@ -27,7 +27,8 @@ class Metric:
     ``np.add`` or ``np.maximum`` and the item's value from two numpy arrays of
     ratings, and ``finish`` turns the number of items and the totals into
     distances, not finite for pairs without one; users are then compared by
-    blocks.  ``least`` is the smallest distance there can be.
+    blocks.  ``least`` is the smallest distance there can be.  ``grows`` tells
+    that further co-rated items never make the distance smaller.
     """
 
     name: str
@@ -35,6 +36,7 @@ class Metric:
     totals: tuple[tuple[np.ufunc, Callable[[np.ndarray, np.ndarray], np.ndarray]], ...] = ()
     finish: Callable[..., np.ndarray] = lambda n, total: total
     least: float | None = None
+    grows: bool = False
 
 
 def _cosine(a: Column, b: Column) -> Column:
@@ -61,11 +63,16 @@ EUCLIDEAN = Metric(
     ((np.add, lambda a, b: (a - b) ** 2),),
     lambda n, total: np.sqrt(total),
     least=0.0,
+    grows=True,
 )
 # City-block distance.
-MANHATTAN = Metric("manhattan", lambda a, b: F.sum(F.abs(a - b)), ((np.add, lambda a, b: np.abs(a - b)),), least=0.0)
+MANHATTAN = Metric(
+    "manhattan", lambda a, b: F.sum(F.abs(a - b)), ((np.add, lambda a, b: np.abs(a - b)),), least=0.0, grows=True
+)
 # Greatest difference on a single item.
-LARGEST = Metric("largest", lambda a, b: F.max(F.abs(a - b)), ((np.maximum, lambda a, b: np.abs(a - b)),), least=0.0)
+LARGEST = Metric(
+    "largest", lambda a, b: F.max(F.abs(a - b)), ((np.maximum, lambda a, b: np.abs(a - b)),), least=0.0, grows=True
+)
 # One less the cosine of the angle between the ratings.
 COSINE = Metric(
     "cosine", _cosine, PRODUCTS, lambda n, ab, aa, bb: 1 - ab / np.sqrt(aa * bb), least=0.0

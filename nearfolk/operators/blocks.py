@@ -10,6 +10,9 @@ Blocks go by ascending user id, as ties go to the lower id.  A user who has
 blocks and is left out of the rounds that follow.  Each round reads more
 candidates than the one before, for fewer users, so that copies of the ratings
 for its tasks stay in proportion to the ratings themselves.
+
+Where a distance only grows with further co-rated items, a candidate is given up
+as soon as some of these put it no nearer than the ``k`` found before.
 """
 
 from __future__ import annotations
@@ -45,6 +48,18 @@ def rated_by_user(cells: DataFrame) -> DataFrame:
     )
 
 
+def flattening() -> Callable[..., tuple[np.ndarray, ...]]:
+    """Function that gives a table's users by ascending id, and the user's place, item and rating of each of their ratings."""
+
+    def flat(table: pa.Table, items: str, ratings: str, user: str) -> tuple[np.ndarray, ...]:
+        table = table.sort_by(user)
+        lists = [pa.concat_arrays(table[name].chunks) for name in (items, ratings)]
+        owner = np.repeat(np.arange(len(table)), lists[0].value_lengths().to_numpy())
+        return table[user].to_numpy(), owner, *(one.flatten().to_numpy() for one in lists)
+
+    return flat
+
+
 def comparison(metric: Metric) -> Callable[[pa.Table, pa.Table], Iterator[tuple[np.ndarray, ...]]]:
     """Function that compares all users of one table with all of another.
 
@@ -53,13 +68,7 @@ def comparison(metric: Metric) -> Callable[[pa.Table, pa.Table], Iterator[tuple[
     Pairs without a distance have NaN.
     """
     # Plain values and numpy only, so that executors need not import this package.
-    totals, finish, at_once = metric.totals, metric.finish, 1 << 17
-
-    def flat(table: pa.Table, items: str, ratings: str, user: str) -> tuple[np.ndarray, ...]:
-        table = table.sort_by(user)
-        lists = [pa.concat_arrays(table[name].chunks) for name in (items, ratings)]
-        owner = np.repeat(np.arange(len(table)), lists[0].value_lengths().to_numpy())
-        return table[user].to_numpy(), owner, *(one.flatten().to_numpy() for one in lists)
+    totals, finish, at_once, flat = metric.totals, metric.finish, 1 << 17, flattening()
 
     def compare(searching: pa.Table, candidates: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
         if not (searching.num_rows and candidates.num_rows):
@@ -127,6 +136,105 @@ def nearest_of(metric: Metric, k: int, include_self: bool, strangers: bool) -> C
     return nearest
 
 
+def nearest_within(metric: Metric, k: int, include_self: bool, strangers: bool) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """As :func:`nearest_of`, for a metric that ``grows``: only finds candidates nearer than each user's ``bound``.
+
+    A user's items are taken from the most rated down, until the candidates left
+    have fewer ratings than these items have raters; those are compared in full.
+    """
+    totals, finish, decimals, flat = metric.totals, metric.finish, TIE_DECIMALS, flattening()
+    absent = STRANGER_DISTANCE if strangers else np.inf
+
+    def spread(begin: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """All places of the runs that start at ``begin``."""
+        return np.repeat(begin - (counts.cumsum() - counts), counts) + np.arange(counts.sum())
+
+    def add_up(found: list[np.ndarray], at: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+        found[0] += np.bincount(at, minlength=len(found[0]))
+        for total, (how, term) in zip(found[1:], totals):
+            if how is np.add:
+                total += np.bincount(at, term(a, b), len(total))
+            else:
+                how.at(total, at, term(a, b))
+
+    def nothing(size: int) -> list[np.ndarray]:
+        return [np.zeros(size, int), *(np.full(size, 0.0 if how is np.add else -np.inf) for how, _ in totals)]
+
+    def distances(found: list[np.ndarray], otherwise: float) -> np.ndarray:
+        with np.errstate(all="ignore"):
+            distance = finish(*found)
+        return np.where(found[0] > 0, np.where(np.isfinite(distance), distance, np.inf), otherwise)
+
+    def nearest(searching: pa.Table, candidates: pa.Table) -> pa.Table:
+        results = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
+        names = ("user_id", "neighbor_id", "n_common", "distance")
+        if not (searching.num_rows and candidates.num_rows):
+            return pa.table(dict(zip(names, results[0])))
+        users, user, item, rating = flat(searching, "items", "ratings", "user_id")
+        bounds = searching.sort_by("user_id")["bound"].to_numpy()
+        others, other, other_item, other_rating = flat(candidates, "other_items", "other_ratings", "neighbor_id")
+        sizes = np.bincount(other, minlength=len(others))
+        starts = sizes.cumsum() - sizes
+        known, code, raters = np.unique(other_item, return_inverse=True, return_counts=True)
+        by_item, begin = np.argsort(code, kind="stable"), raters.cumsum() - raters
+        rater, gave = other[by_item], other_rating[by_item]
+        at = np.searchsorted(known, item)
+        shared = at < len(known)
+        shared[shared] = known[at[shared]] == item[shared]
+        user, at, rating = user[shared], at[shared], rating[shared]
+        cuts = np.searchsorted(user, np.arange(len(users) + 1))
+        # The ratings of the one user who is searching.
+        has, own = np.zeros(len(known), bool), np.zeros(len(known))
+
+        def in_full(which: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            row, found = spread(starts[which], sizes[which]), nothing(len(which))
+            both = has[code[row]]
+            pair, row = np.repeat(np.arange(len(which)), sizes[which])[both], row[both]
+            add_up(found, pair, own[code[row]], other_rating[row])
+            return which, found[0], distances(found, absent)
+
+        def left_over(alive: np.ndarray, mine: np.ndarray, stars: np.ndarray, bound: float) -> np.ndarray:
+            order = np.argsort(-raters[mine], kind="stable")
+            mine, stars = mine[order], stars[order]
+            rows, found, done = np.append(0, raters[mine].cumsum()), nothing(len(others)), 0
+            while done < len(mine) and sizes[alive].sum() > rows[-1] - rows[done]:
+                end = min(len(mine), np.searchsorted(rows, rows[done] + len(others)))
+                row = spread(begin[mine[done:end]], raters[mine[done:end]])
+                add_up(found, rater[row], np.repeat(stars[done:end], raters[mine[done:end]]), gave[row])
+                # Sums in another order may differ by less than what makes distances tie.
+                alive = alive & (distances(found, -np.inf) < bound - 0.25 * 10.0**-decimals)
+                done = end
+            return np.flatnonzero(alive if strangers or done < len(mine) else alive & (found[0] > 0))
+
+        for place, (me, bound) in enumerate(zip(users, bounds)):
+            mine, stars = at[cuts[place] : cuts[place + 1]], rating[cuts[place] : cuts[place + 1]]
+            has[mine], own[mine] = True, stars
+            alive = np.ones(len(others), bool) if include_self else others != me
+            which, common, distance = in_full(left_over(alive, mine, stars, bound))
+            has[mine] = False
+            order = distance.round(decimals)
+            # The first of equal distances has the lowest id.
+            best = np.argsort(order, kind="stable")[:k]
+            best = best[order[best] < bound]
+            results.append((np.full(len(best), me), others[which[best]], common[best], distance[best]))
+        return pa.table(dict(zip(names, map(np.concatenate, zip(*results)))))
+
+    return nearest
+
+
+def fewest_copies(
+    candidates: tuple[int, int], searching: tuple[int, int], block_users: int, block_cells: int, least_tasks: int
+) -> tuple[int, int]:
+    """Into how many pieces to cut the candidates and the searching users, each given as numbers of users and ratings.
+
+    Each side is copied once per piece of the other.  Of all ways that keep pieces
+    small enough and give ``least_tasks``, this one copies the fewest rows and ratings.
+    """
+    blocks, parts = (max(1, -(-users // block_users), -(-cells // block_cells)) for users, cells in (candidates, searching))
+    ways = [(n, max(parts, -(-least_tasks // n))) for n in range(blocks, max(blocks, least_tasks) + 1)]
+    return min(ways, key=lambda way: way[0] * sum(searching) + way[1] * sum(candidates))
+
+
 def nearest_by_blocks(
     cells: DataFrame,
     k: int,
@@ -162,21 +270,21 @@ def nearest_by_blocks(
     unsettled = users if targets is None else users.join(targets.select("user_id").distinct(), "user_id", "left_semi")
     least = STRANGER_DISTANCE if strangers else metric.least
     compare = nearest_of(metric, k, include_self, strangers)
+    unsettled = unsettled.withColumn("bound", F.lit(float("inf")))
 
-    def pieces(of: DataFrame) -> int:
-        n_users, n_cells = of.agg(F.count("user_id"), F.coalesce(F.sum("n"), F.lit(0))).first()
-        return max(-(-n_users // block_users), -(-n_cells // block_cells))
+    def size_of(of: DataFrame) -> tuple[int, int]:
+        return tuple(of.agg(F.count("user_id"), F.coalesce(F.sum("n"), F.lit(0))).first())
 
     nearest, done, start, size = None, [], 0, first_round
     while True:
         end = n_candidates if least is None else min(n_candidates, start + size)
         block = users.where(F.col("pos").between(start, end - 1))
-        blocks = max(1, pieces(block))
-        parts = max(pieces(unsettled), -(-least_parts // blocks))
+        blocks, parts = fewest_copies(size_of(block), size_of(unsettled), block_users, block_cells, least_parts)
         left = unsettled.select(
             "user_id",
             "items",
             "ratings",
+            "bound",
             F.pmod(F.xxhash64("user_id"), F.lit(parts)).cast("int").alias("part"),
             F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
         )
@@ -194,12 +302,17 @@ def nearest_by_blocks(
             return reduce(DataFrame.unionByName, done, nearest)
         nearest = checkpoint(nearest)
         settled = nearest.where((F.col("rank") == k) & (tie_key("distance") <= least)).select("user_id")
-        unsettled = checkpoint(unsettled.join(settled, "user_id", "left_anti"))
+        # Later candidates have higher ids, so that they must be nearer than the last of k neighbours.
+        bounds = nearest.where(F.col("rank") == k).select("user_id", tie_key("distance").alias("bound"))
+        unsettled = unsettled.drop("bound").join(settled, "user_id", "left_anti").join(bounds, "user_id", "left")
+        unsettled = checkpoint(unsettled.fillna(float("inf"), ["bound"]))
         done.append(nearest.join(settled, "user_id", "left_semi"))
         nearest = nearest.join(settled, "user_id", "left_anti")
         if unsettled.isEmpty():
             return reduce(DataFrame.unionByName, done)
         start, size = end, size * growth
+        if metric.grows:
+            compare = nearest_within(metric, k, include_self, strangers)
 
 
 def pairs_by_blocks(

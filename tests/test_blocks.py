@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 from dataclasses import replace
 
+import pyarrow as pa
 import pytest
 
 from nearfolk.functions.metrics import CORRELATION, COSINE, EUCLIDEAN, LARGEST, MANHATTAN
-from nearfolk.operators.blocks import nearest_by_blocks, pairs_by_blocks
+from nearfolk.operators.blocks import fewest_copies, nearest_by_blocks, nearest_of, nearest_within, pairs_by_blocks
 from nearfolk.operators.neighbors import knn
 from nearfolk.operators.similarity import user_distances
 
@@ -89,3 +90,28 @@ def test_blocks_give_the_distances_of_the_aggregate(spark, metric):
         for m in (metric, replace(metric, totals=()))
     )
     assert by_blocks == by_aggregate
+
+
+@pytest.mark.parametrize("strangers", [False, True])
+@pytest.mark.parametrize("metric", [EUCLIDEAN, MANHATTAN, LARGEST], ids=lambda metric: metric.name)
+def test_bounds_lose_no_nearer_candidate(metric, strangers):
+    rng = random.Random(6)
+    users = [sorted(rng.sample(range(40), rng.choice([0, 1, 3, 12, 30]))) for _ in range(120)]
+    ratings = [[rng.choice([1.0, 2.5, 10 / 3, 4.0, float("inf")]) for _ in items] for items in users]
+    columns = [pa.array(range(120)), pa.array(users, pa.list_(pa.int64())), pa.array(ratings, pa.list_(pa.float64()))]
+    bounds = [rng.choice([0.5, 1.5, 3.0, float("inf")]) for _ in users]
+    searching = pa.table([*columns, bounds], ["user_id", "items", "ratings", "bound"])
+    candidates = pa.table(columns, ["neighbor_id", "other_items", "other_ratings"])
+    every, nearer = (
+        [(u, v, n, round(d, 9)) for u, v, n, d in zip(*find(metric, 5, False, strangers)(searching, candidates).to_pydict().values())]
+        for find in (nearest_of, nearest_within)
+    )
+    assert sorted(nearer) == sorted(row for row in every if row[3] < bounds[row[0]])
+
+
+def test_many_candidates_are_not_copied_for_few_users():
+    # A million ratings of candidates against a thousand of users still searching.
+    blocks, parts = fewest_copies((9_000, 1_000_000), (10, 1_000), 32_768, 2_000_000, 32)
+    assert (blocks, parts) == (32, 1)
+    blocks, parts = fewest_copies((100_000, 9_000_000), (70_000, 5_000_000), 32_768, 2_000_000, 32)
+    assert blocks >= 5 and parts >= 3 and blocks * parts >= 32
