@@ -80,19 +80,14 @@ def choose_neighbors(
     return checkpoint(nb.select("user_id", "rank", "neighbor_id", "distance"))
 
 
-def score_items(
-    cells: DataFrame,
-    neighbors: DataFrame,
-    preset: str = "default",
-    max_rows_per_split: int | None = DEFAULT_MAX_ROWS_PER_SPLIT,
-) -> DataFrame:
-    """Candidate scores ``(user_id, item_id, score)`` of a preset."""
+def score_items(cells: DataFrame, neighbors: DataFrame, preset: str = "default", n: int | None = None) -> DataFrame:
+    """Candidate scores ``(user_id, item_id, score)`` of a preset; with ``n`` those below a user's ``n`` best may be left out."""
     p = PRESETS[preset]
     if p.candidates == "unseen":
-        return unseen_scores(neighbors, cells, max_rows_per_split)
+        return unseen_scores(neighbors, cells, n)
     if p.candidates == "score_matches":
-        return exclude_score_matches(scores_rater_mean(neighbors, cells, max_rows_per_split), cells)
-    return scores_zero_filled(neighbors, cells, p.candidates, max_rows_per_split)
+        return exclude_score_matches(scores_rater_mean(neighbors, cells), cells)
+    return scores_zero_filled(neighbors, cells, p.candidates, n)
 
 
 def top_recommendations(
@@ -106,7 +101,7 @@ def top_recommendations(
 ) -> DataFrame:
     """``(user_id, rank, item_id, score)``: the best ``n`` candidates per user, no titles."""
     nb = choose_neighbors(cells, k, preset, metric, targets, max_rows_per_split)
-    scores = score_items(cells, nb, preset, max_rows_per_split)
+    scores = score_items(cells, nb, preset, n)
     return top_n_items(scores, n).select("user_id", "rank", "item_id", "score")
 
 
@@ -139,7 +134,7 @@ def recommend_new_users(ratings: DataFrame, movies: DataFrame, k: int = DEFAULT_
     prepared = checkpoint(prepare_cells(ratings).select("user_id").distinct())
     new = checkpoint(cells.select("user_id").distinct().join(prepared, "user_id", "left_anti"))
     nearest = checkpoint(knn(cells, k, targets=new, among=prepared))
-    top = top_n_items(unseen_scores(nearest, cells), n)
+    top = top_n_items(unseen_scores(nearest, cells, n), n)
     return titles_ranked(top, movies).select("user_id", "rank", "item_id", "score", "title")
 
 
@@ -150,7 +145,7 @@ def explain_recommendations(cells: DataFrame, k: int = DEFAULT_K, n: int = DEFAU
     the mean rating per user and rank is the item's score.
     """
     nearest = checkpoint(knn(cells, k).drop("rank"))
-    top = top_n_items(unseen_scores(nearest, cells), n).select("user_id", "rank", "item_id")
+    top = top_n_items(unseen_scores(nearest, cells, n), n).select("user_id", "rank", "item_id")
     gave = neighbor_ratings(nearest, cells).join(top, ["user_id", "item_id"])
     return gave.join(nearest, ["user_id", "neighbor_id"]).select(
         "user_id", "rank", "item_id", "neighbor_id", "rating", "distance", "n_common"
