@@ -24,12 +24,21 @@ SCORES = "user_id long, item_id long, score double, n_raters long"
 
 
 def neighbor_ratings(
-    neighbors: DataFrame, cells: DataFrame, max_rows_per_split: int | None = DEFAULT_MAX_ROWS_PER_SPLIT
+    neighbors: DataFrame,
+    cells: DataFrame,
+    max_rows_per_split: int | None = DEFAULT_MAX_ROWS_PER_SPLIT,
+    of_items: DataFrame | None = None,
 ) -> DataFrame:
-    """Every cell of each user's chosen neighbours: ``(user_id, neighbor_id, item_id, rating)``."""
+    """Every cell of each user's chosen neighbours: ``(user_id, neighbor_id, item_id, rating)``.
+
+    With ``of_items``, distinct ``(user_id, item_id)``, only what they gave these items.
+    """
     nb = neighbors.select("user_id", "neighbor_id")
     nc = cells.select(F.col("user_id").alias("neighbor_id"), "item_id", "rating")
-    out = split_join(nb, nc, "neighbor_id", "user_id", "item_id", max_rows_per_split, max_rows_per_split)
+    if of_items is None:
+        out = split_join(nb, nc, "neighbor_id", "user_id", "item_id", max_rows_per_split, max_rows_per_split)
+    else:
+        out = nb.join(of_items.select("user_id", "item_id"), "user_id").join(nc, ["neighbor_id", "item_id"])
     return out.select("user_id", "neighbor_id", "item_id", "rating")
 
 

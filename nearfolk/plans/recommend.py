@@ -146,7 +146,8 @@ def explain_recommendations(cells: DataFrame, k: int = DEFAULT_K, n: int = DEFAU
     """
     nearest = checkpoint(knn(cells, k).drop("rank"))
     top = top_n_items(unseen_scores(nearest, cells, n), n).select("user_id", "rank", "item_id")
-    gave = neighbor_ratings(nearest, cells).join(top, ["user_id", "item_id"])
+    top = checkpoint(top)
+    gave = neighbor_ratings(nearest, cells, of_items=top).join(top, ["user_id", "item_id"])
     return gave.join(nearest, ["user_id", "neighbor_id"]).select(
         "user_id", "rank", "item_id", "neighbor_id", "rating", "distance", "n_common"
     )

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from nearfolk.operators.scoring import scores_by_parts, top_n_items, unseen_scores
+from nearfolk.operators.scoring import neighbor_ratings, scores_by_parts, top_n_items, unseen_scores
 
 CELLS = "user_id long, item_id long, rating double"
 
@@ -55,3 +55,12 @@ def test_ratings_of_neighbours_are_not_shuffled_one_by_one(spark):
     plan = unseen_scores(*frames(spark, *tables()))._jdf.queryExecution().executedPlan().toString()
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert exchanges and not any("item_id" in line.split("hashpartitioning")[1] for line in exchanges)
+
+
+def test_neighbor_ratings_of_some_items(spark):
+    cells, chosen = tables()
+    neighbors, rated = frames(spark, cells, chosen)
+    some = spark.createDataFrame([(user, item) for user in (2, 3, 99) for item in (4, 7, 11)], "user_id long, item_id long")
+    every = neighbor_ratings(neighbors, rated).join(some, ["user_id", "item_id"], "left_semi")
+    columns = ("user_id", "neighbor_id", "item_id", "rating")
+    assert sorted(neighbor_ratings(neighbors, rated, of_items=some).collect()) == sorted(every.select(*columns).collect()) != []
