@@ -162,17 +162,20 @@ def scores_zero_filled(
     return scores_by_parts(neighbors, cells, candidate_rule, n).drop("n_raters")
 
 
-def exclude_score_matches(scores: DataFrame, cells: DataFrame) -> DataFrame:
+def exclude_score_matches(scores: DataFrame, cells: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
     """Drop scores equal, as numbers, to the id of any item the user has a cell for.
 
     This reproduces a legacy seen filter that compared scores with item ids.
+    ``scores`` are means of ratings in ``cells``, so that only ids in the range of
+    these ratings can match; up to ``broadcast_rows`` of them are sent to the scores.
     """
-    seen = cells.select("user_id", F.col("item_id").cast("double").alias("_id"))
-    return scores.join(
-        seen.withColumnRenamed("user_id", "_u"),
-        (F.col("user_id") == F.col("_u")) & (F.col("score") == F.col("_id")),
-        "left_anti",
+    low, high = cells.agg(F.floor(F.min("rating")), F.ceil(F.max("rating"))).first()
+    seen = cells.where(F.col("item_id").between(low, high)).select(
+        F.col("user_id").alias("_u"), F.col("item_id").cast("double").alias("_id")
     )
+    if seen.count() <= broadcast_rows:
+        seen = F.broadcast(seen)
+    return scores.join(seen, (F.col("user_id") == F.col("_u")) & (F.col("score") == F.col("_id")), "left_anti")
 
 
 def top_n_items(scores: DataFrame, n: int = DEFAULT_N, order_col: str = "rank") -> DataFrame:

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from nearfolk.operators.scoring import neighbor_ratings, scores_by_parts, top_n_items, unseen_scores
+from nearfolk.operators.scoring import exclude_score_matches, neighbor_ratings, scores_by_parts, top_n_items, unseen_scores
 
 CELLS = "user_id long, item_id long, rating double"
 
@@ -64,3 +64,11 @@ def test_neighbor_ratings_of_some_items(spark):
     every = neighbor_ratings(neighbors, rated).join(some, ["user_id", "item_id"], "left_semi")
     columns = ("user_id", "neighbor_id", "item_id", "rating")
     assert sorted(neighbor_ratings(neighbors, rated, of_items=some).collect()) == sorted(every.select(*columns).collect()) != []
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_score_matches_at_the_ends_of_the_range(spark, broadcast_rows):
+    cells = spark.createDataFrame([(1, 1, 1.0), (1, 5, 5.0), (1, 700, 2.0), (2, 3, 4.5)], CELLS)
+    scores = spark.createDataFrame([(1, 8, 1.0), (1, 9, 5.0), (1, 10, 3.0), (2, 8, 1.0), (2, 9, 3.0)], "user_id long, item_id long, score double")
+    left = exclude_score_matches(scores, cells, broadcast_rows).collect()
+    assert sorted(map(tuple, left)) == [(1, 10, 3.0), (2, 8, 1.0)]
